@@ -195,3 +195,44 @@ def grouped_statistics(
         for i, m in enumerate(measures)
     ]
     return wide.select(name.alias("grouping"), *all_keys, F.inline(F.array(*rows)))
+
+
+# Statistics a profile reports for each measure.
+PROFILE_STATISTICS = ("count", "mean", "stddev", "min", "max")
+
+
+def grouping_sets_profile(
+    df: DataFrame,
+    groupings: Mapping[str, Sequence[str]],
+    keys: Sequence[str],
+    measures: Sequence[str],
+) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of each measure under several groupings.
+
+    One grouping-sets aggregate reads ``df`` once for all groupings. The result
+    is long: grouping, the ``keys`` (NULL where not part of the grouping),
+    measure, statistic, value (double).
+    """
+    aggs = [F.grouping_id(*keys).alias("__gid")]
+    for i, m in enumerate(measures):
+        x = F.col(m).cast("double")
+        aggs += [
+            F.count(m).cast("double").alias(f"count{i}"),
+            F.avg(x).alias(f"mean{i}"),
+            F.stddev_samp(x).alias(f"stddev{i}"),
+            F.min(x).alias(f"min{i}"),
+            F.max(x).alias(f"max{i}"),
+        ]
+    wide = df.groupingSets([list(g) for g in groupings.values()], *keys).agg(*aggs)
+    name = F.lit(None).cast("string")
+    for gname, gkeys in groupings.items():
+        bits = sum(1 << (len(keys) - 1 - p) for p, k in enumerate(keys) if k not in gkeys)
+        name = F.when(F.col("__gid") == bits, F.lit(gname)).otherwise(name)
+    cells = [
+        F.struct(
+            F.lit(m).alias("measure"), F.lit(s).alias("statistic"), F.col(f"{s}{i}").alias("value")
+        )
+        for i, m in enumerate(measures)
+        for s in PROFILE_STATISTICS
+    ]
+    return wide.select(name.alias("grouping"), *keys, F.inline(F.array(*cells)))

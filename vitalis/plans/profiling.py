@@ -9,13 +9,15 @@ NULL category is a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalis.functions import is_number
 from vitalis.operators import chartdata, outliers, stats
 from vitalis.operators.clean import clean_vital_records
 from vitalis.operators.ordering import preview, sort_by_keys
+from vitalis.plans.ingest import write_clean_records
+from vitalis.session import new_output_path
 from vitalis.sources.tables import vital_records
 
 # Short names of the two measures, used in cut-off and summary column names.
@@ -281,3 +283,103 @@ def group_sigma_outliers(spark: SparkSession, base: str) -> DataFrame:
     return picked.select(
         "record_id", "race", "sex", "life_expectancy", "group_mean", "group_cutoff"
     )
+
+
+# --- the whole profiling run ------------------------------------------------
+
+# Columns of the profiling report, one statistic per row.
+REPORT_COLUMNS = ["section", "grouping", "year", "race", "sex", "measure", "statistic", "value"]
+
+
+def _report(df: DataFrame, section: str) -> DataFrame:
+    out = df.withColumn("section", F.lit(section))
+    for c, t in (("grouping", "string"), ("year", "int"), ("race", "string"), ("sex", "string"),
+                 ("measure", "string")):
+        if c not in out.columns:
+            out = out.withColumn(c, F.lit(None).cast(t))
+    return out.select(*REPORT_COLUMNS)
+
+
+def profiling_report(spark: SparkSession, clean: DataFrame, counts: dict[str, int], k: float = 2.0) -> DataFrame:
+    """The profile of cleaned records as one long table of statistics.
+
+    Sections: ``counts`` (rows before and after cleaning), ``statistics``
+    (count, mean, deviation, min and max of both measures overall, per year,
+    per race, per sex and per race and sex, from one grouping-sets pass),
+    ``cutoffs`` (global low cut-offs), ``outliers`` (the same statistics over
+    the low outliers) and ``outlier_shares`` (outlier count and percentage per
+    race and per sex). The per-year rows are the trend lines, and the race and
+    sex means are the bar charts.
+    """
+    measures = list(MEASURES)
+    count_rows = spark.createDataFrame(
+        [(name, float(value)) for name, value in counts.items()], "statistic string, value double"
+    )
+    profile = stats.grouping_sets_profile(
+        clean,
+        {"all": [], "year": ["year"], "race": ["race"], "sex": ["sex"], "race_sex": ["race", "sex"]},
+        ["year", "race", "sex"],
+        measures,
+    ).checkpoint()
+
+    def overall(measure: str, statistic: str) -> F.Column:
+        return (
+            profile.filter(
+                (F.col("grouping") == "all") & (F.col("measure") == measure)
+                & (F.col("statistic") == statistic)
+            )
+            .select("value")
+            .scalar()
+        )
+
+    cut = {m: overall(m, "mean") - F.lit(k) * overall(m, "stddev") for m in measures}
+    cutoffs = spark.range(1).select(
+        F.inline(F.array(*[
+            F.struct(F.lit(m).alias("measure"), F.lit("low_cutoff").alias("statistic"), cut[m].alias("value"))
+            for m in measures
+        ]))
+    )
+    hit = F.lit(False)
+    for m in measures:
+        hit = hit | F.coalesce(F.col(m) < cut[m], F.lit(False))
+    flagged = clean.filter(hit)
+    outlier_stats = stats.grouping_sets_profile(
+        flagged, {"all": []}, ["year", "race", "sex"], measures
+    )
+    shares = (
+        flagged.groupingSets([["race"], ["sex"]], "race", "sex")
+        .agg(F.grouping_id("race", "sex").alias("__gid"), F.count("race").alias("cr"),
+             F.count("sex").alias("cs"))
+        .select(
+            F.when(F.col("__gid") == 1, "race").otherwise("sex").alias("grouping"),
+            "race",
+            "sex",
+            F.when(F.col("__gid") == 1, F.col("cr")).otherwise(F.col("cs")).alias("count"),
+        )
+    )
+    shares = shares.withColumn("__total", F.sum("count").over(Window.partitionBy("grouping")))
+    total = F.col("__total")
+    shares = shares.select(
+        "grouping", "race", "sex",
+        F.inline(F.array(
+            F.struct(F.lit("count").alias("statistic"), F.col("count").cast("double").alias("value")),
+            F.struct(
+                F.lit("percent").alias("statistic"),
+                (F.try_divide(F.col("count").cast("double"), total.cast("double")) * 100.0).alias("value"),
+            ),
+        )),
+    )
+    return (
+        _report(count_rows, "counts")
+        .unionByName(_report(profile, "statistics"))
+        .unionByName(_report(cutoffs, "cutoffs"))
+        .unionByName(_report(outlier_stats, "outliers"))
+        .unionByName(_report(shares, "outlier_shares"))
+    )
+
+
+def profiling_job(spark: SparkSession, base: str) -> DataFrame:
+    """The whole profiling run: write the cleaned table once, then profile it into one report."""
+    target = new_output_path(spark, "profiling_clean")
+    counts = write_clean_records(vital_records(spark, base), target)
+    return profiling_report(spark, spark.read.parquet(target), counts)
