@@ -2,11 +2,14 @@
 
 from vitalis.functions.parsing import (
     DECIMAL_LITERAL,
+    FINITE_LITERAL,
     WHITESPACE,
     WHOLE_NUMBER,
+    is_decimal_literal,
     is_number,
     is_whole_number,
     narrow_float,
+    read_float,
     round_decimal,
     to_float,
     to_int,
@@ -15,11 +18,14 @@ from vitalis.functions.parsing import (
 
 __all__ = [
     "DECIMAL_LITERAL",
+    "FINITE_LITERAL",
     "WHITESPACE",
     "WHOLE_NUMBER",
+    "is_decimal_literal",
     "is_number",
     "is_whole_number",
     "narrow_float",
+    "read_float",
     "round_decimal",
     "to_float",
     "to_int",

@@ -18,6 +18,9 @@ WHITESPACE = " \t\n\r\f\u000b"
 # A decimal literal such as 78, 78.4, .5 or -1.5e2, or the text NaN.
 DECIMAL_LITERAL = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)$"
 
+# A decimal literal only (NaN excluded).
+FINITE_LITERAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+
 # A whole number: an optional sign, then digits.
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
@@ -36,6 +39,11 @@ def is_number(c: Column | str) -> Column:
     return F.coalesce(trimmed(c).rlike(DECIMAL_LITERAL), F.lit(False))
 
 
+def is_decimal_literal(c: Column | str) -> Column:
+    """True when the trimmed text is a decimal literal (NaN is not); false for NULL."""
+    return F.coalesce(trimmed(c).rlike(FINITE_LITERAL), F.lit(False))
+
+
 def is_whole_number(c: Column | str) -> Column:
     """True when the trimmed text is a signed run of digits; false for NULL."""
     return F.coalesce(trimmed(c).rlike(WHOLE_NUMBER), F.lit(False))
@@ -50,6 +58,14 @@ def to_float(c: Column | str) -> Column:
     return F.when(is_number(c), trimmed(c).try_cast("float"))
 
 
+def read_float(c: Column | str) -> Column:
+    """Text already known to be a number, read as a 32-bit float.
+
+    Use after filtering on :func:`is_number`, so the pattern is not checked twice.
+    """
+    return trimmed(c).try_cast("float")
+
+
 def to_int(c: Column | str) -> Column:
     """The text read as a whole number, else NULL ('2005.0' and '2O05' are NULL)."""
     return F.when(is_whole_number(c), trimmed(c).try_cast("int"))

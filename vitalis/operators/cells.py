@@ -16,9 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalis.session import stored
+
 CELL = ["area_code", "year", "race", "sex"]
 MEASURES = ["life_expectancy", "death_rate"]
 # Write kinds in order of precedence at equal times.
@@ -74,24 +77,27 @@ def upsert(
 ) -> None:
     """Merge new writes into the cell table stored at ``table_path``, in place.
 
-    The table is partitioned by a hash bucket of the cell, and only the buckets
-    the new writes touch are read, merged and replaced (dynamic partition
-    overwrite). The merged buckets are checkpointed to the shared folder
-    before the overwrite, so the write never reads the files it replaces.
+    The new writes are first folded per cell (a partial aggregate, so a hot
+    cell costs nothing extra) and stored in the shared folder. The table is
+    partitioned by a hash bucket of the cell; only the buckets the new cells
+    touch are read, merged and replaced (dynamic partition overwrite), and the
+    merged buckets are stored before the overwrite, so the write never reads
+    the files it replaces.
     """
-    incoming = new_writes.withColumn("bucket", _bucket(buckets))
+    fresh = stored(merge(new_writes).withColumn("bucket", _bucket(buckets)), "cell_writes")
     try:
-        stored = spark.read.parquet(table_path)
-    except Exception:
-        stored = None
-    if stored is not None:
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        old = stored.filter(F.col("bucket").isin(touched)).select(*incoming.columns)
-        incoming = old.unionByName(incoming)
-    merged = merge(incoming.drop("bucket")).withColumn("bucket", _bucket(buckets))
-    merged = merged.checkpoint()
+        existing = spark.read.parquet(table_path)
+    except AnalysisException:
+        existing = None
+    if existing is None:
+        result = fresh
+    else:
+        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
+        old = existing.filter(F.col("bucket").isin(touched)).select(*fresh.columns)
+        merged = merge(old.unionByName(fresh).drop("bucket"))
+        result = stored(merged.withColumn("bucket", _bucket(buckets)), "cell_merge")
     (
-        merged.write.mode("overwrite")
+        result.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(table_path)

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalis.functions import narrow_float, round_decimal, to_float, to_int
+from vitalis.functions import is_number, narrow_float, read_float, round_decimal, to_float, to_int
 
 # Columns of the cleaned vital records table, in order.
 CLEAN_COLUMNS = [
@@ -96,5 +96,17 @@ def clean_vital_records(raw: DataFrame) -> DataFrame:
     """The cleaned table all profiling reads: typed records with a usable life expectancy.
 
     Repeated deliveries are kept, as the profiling statistics count every row.
+    The text test runs once, on the raw column, before typing; filtering the
+    typed column instead would make the optimizer evaluate the parse twice.
     """
-    return filter_not_null(type_vital_records(raw), ["life_expectancy"])
+    return raw.filter(is_number("life_expectancy")).select(
+        "record_id",
+        "file_id",
+        "area_code",
+        to_int("year").alias("year"),
+        "race",
+        "sex",
+        read_float("life_expectancy").alias("life_expectancy"),
+        to_float("death_rate").alias("death_rate"),
+        "received_at",
+    )

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalis.functions import to_float
+from vitalis.functions import is_decimal_literal, read_float
 
 
 def regression_rows(raw: DataFrame) -> DataFrame:
@@ -25,21 +25,20 @@ def regression_rows(raw: DataFrame) -> DataFrame:
     numbers other than NaN, and race and sex are present. Repeats are kept.
 
     Columns: record_id, year, death_rate, label (life expectancy), race, sex;
-    the three numbers as 32-bit floats.
+    the three numbers as 32-bit floats. The text tests run once per value, on
+    the raw columns, before the values are read.
     """
-    typed = raw.select(
+    usable = F.col("race").isNotNull() & F.col("sex").isNotNull()
+    for c in ("year", "death_rate", "life_expectancy"):
+        usable = usable & is_decimal_literal(c)
+    return raw.filter(usable).select(
         "record_id",
-        to_float("year").alias("year"),
-        to_float("death_rate").alias("death_rate"),
-        to_float("life_expectancy").alias("label"),
+        read_float("year").alias("year"),
+        read_float("death_rate").alias("death_rate"),
+        read_float("life_expectancy").alias("label"),
         "race",
         "sex",
     )
-    usable = F.lit(True)
-    for c in ("year", "death_rate", "label"):
-        usable = usable & F.col(c).isNotNull() & ~F.isnan(c)
-    usable = usable & F.col("race").isNotNull() & F.col("sex").isNotNull()
-    return typed.filter(usable)
 
 
 def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.operators.joins import lookup_join
+from vitalis.session import stored
 
 
 def _cut(df: DataFrame, c: str, k: float, side: str) -> Column:
@@ -113,14 +114,14 @@ def group_sigma_outliers(
     """Rows whose measure lies more than ``k`` sample deviations below their own group's mean.
 
     Adds ``group_mean`` and ``group_cutoff``. The per-group statistics are a
-    partial aggregate (hot groups cost nothing extra), checkpointed so their
-    size can be checked before they are joined back to the rows.
+    partial aggregate (hot groups cost nothing extra), stored in the shared
+    folder so their size can be checked before they are joined back to the rows.
     """
     value = F.col(measure).cast("double")
     stats = df.groupBy(*keys).agg(
         F.avg(value).alias("group_mean"),
         (F.avg(value) - F.lit(k) * F.stddev_samp(value)).alias("group_cutoff"),
     )
-    stats = stats.checkpoint()
+    stats = stored(stats, "group_cutoffs")
     joined = lookup_join(df, stats, keys, "inner", null_safe=True)
     return joined.filter(F.coalesce(F.col(measure) < F.col("group_cutoff"), F.lit(False)))

@@ -17,7 +17,7 @@ from vitalis.operators import chartdata, outliers, stats
 from vitalis.operators.clean import clean_vital_records
 from vitalis.operators.ordering import preview, sort_by_keys
 from vitalis.plans.ingest import write_clean_records
-from vitalis.session import new_output_path
+from vitalis.session import new_output_path, stored
 from vitalis.sources.tables import vital_records
 
 # Short names of the two measures, used in cut-off and summary column names.
@@ -320,7 +320,8 @@ def profiling_report(spark: SparkSession, clean: DataFrame, counts: dict[str, in
         {"all": [], "year": ["year"], "race": ["race"], "sex": ["sex"], "race_sex": ["race", "sex"]},
         ["year", "race", "sex"],
         measures,
-    ).checkpoint()
+    )
+    profile = stored(profile, "profile_statistics")
 
     def overall(measure: str, statistic: str) -> F.Column:
         return (

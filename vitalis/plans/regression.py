@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vitalis.operators import features as feat
 from vitalis.operators import regression as reg
-from vitalis.session import new_output_path
+from vitalis.session import stored
 from vitalis.sources.tables import vital_records
 
 log = logging.getLogger(__name__)
@@ -38,13 +38,15 @@ CONVERGED_TOL = 1e-14
 
 def indexed_rows(spark: SparkSession, base: str) -> DataFrame:
     """Regression rows with their category indexes and the split flag, as plain columns."""
-    rows = feat.regression_rows(vital_records(spark, base))
+    return _indexed(feat.keyed_split(feat.regression_rows(vital_records(spark, base)), "record_id"))
+
+
+def _indexed(rows: DataFrame) -> DataFrame:
     _, indexed = feat.index_categories(rows, CATEGORIES)
-    plain = indexed.select(
+    return indexed.select(
         *[c for c in indexed.columns if c not in CATEGORIES.values()],
         *[F.col(c).alias(c, metadata={}) for c in CATEGORIES.values()],
     )
-    return feat.keyed_split(plain, "record_id")
 
 
 def vectorize(rows: DataFrame) -> DataFrame:
@@ -58,8 +60,20 @@ def prepared_rows(spark: SparkSession, base: str) -> DataFrame:
     return vectorize(indexed_rows(spark, base))
 
 
+def stored_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Regression rows parsed once and stored in the shared folder, then indexed and vectorised.
+
+    Fitting and every diagnostic pass over the rows several times; the
+    delivered text is parsed in one pass, and the category dictionary and all
+    later passes read the compact stored copy. A lost executor recomputes from
+    that copy, not from the raw table.
+    """
+    rows = feat.keyed_split(feat.regression_rows(vital_records(spark, base)), "record_id")
+    return vectorize(_indexed(stored(rows, "regression_rows")))
+
+
 def _training(spark: SparkSession, base: str) -> DataFrame:
-    return prepared_rows(spark, base).filter(F.col("is_train"))
+    return stored_rows(spark, base).filter(F.col("is_train"))
 
 
 def _fit(train: DataFrame, features: str = "norm_features", **kw) -> LinearRegressionModel:
@@ -149,16 +163,8 @@ class RegressionRun:
 
 
 def run_regression(spark: SparkSession, rows: DataFrame) -> RegressionRun:
-    """The whole regression over indexed rows: counts, fit, diagnostics and test scores.
-
-    The indexed rows are written once to the shared folder, so the fit and
-    every diagnostic read compact typed columns instead of re-parsing text,
-    and a lost executor recomputes from that copy rather than from the raw
-    table.
-    """
-    path = new_output_path(spark, "regression_rows")
-    rows.write.parquet(path)
-    rows = vectorize(spark.read.parquet(path))
+    """The whole regression over stored rows (see :func:`stored_rows`): counts, fit,
+    diagnostics and test scores."""
     train = rows.filter(F.col("is_train"))
     test = rows.filter(~F.col("is_train"))
     model = _fit(train)
@@ -177,7 +183,7 @@ def run_regression(spark: SparkSession, rows: DataFrame) -> RegressionRun:
 
 def regression_job(spark: SparkSession, base: str) -> DataFrame:
     """The whole regression run; logs counts, model and training metrics, returns scored test rows."""
-    run = run_regression(spark, indexed_rows(spark, base))
+    run = run_regression(spark, stored_rows(spark, base))
     counts = run.counts.first()
     log.info(
         "rows %s, training %s, test %s", counts["total_rows"], counts["train_rows"], counts["test_rows"]
