@@ -1,4 +1,4 @@
-"""Every profiling query against its reference SQL, on the regular tables and on the dirty copy."""
+"""Every profiling query against its equivalent SQL, on the regular tables and on the dirty copy."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_equivalent_sql(spark, name, folder):
     query, sql = CASES[name]
     base = data_dir(folder)
     result = query(spark, base)

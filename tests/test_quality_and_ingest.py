@@ -1,4 +1,4 @@
-"""Quality, delivery and ingest queries against their reference SQL."""
+"""Quality, delivery and ingest queries against their equivalent SQL."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_equivalent_sql(spark, name, folder):
     query, sql = CASES[name]
     base = data_dir(folder)
     result = query(spark, base)

@@ -1,4 +1,4 @@
-"""Regression queries: features against reference SQL, the fit against a direct solution."""
+"""Regression queries: features against equivalent SQL, the fit against a direct solution."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_feature_query_matches_reference_sql(spark, name, folder):
+def test_feature_query_matches_equivalent_sql(spark, name, folder):
     query, sql = CASES[name]
     base = data_dir(folder)
     result = query(spark, base)
@@ -116,7 +116,10 @@ def test_metrics_agree_with_residuals(spark):
 def test_objective_history_never_rises(spark):
     hist = R.objective_history(spark, data_dir("sf0.01")).orderBy("iteration").collect()
     values = [r["objective"] for r in hist]
-    assert len(values) == hist[0]["total_iterations"] + 1 or len(values) >= 1
+    assert len(values) == hist[0]["total_iterations"] + 1
+    assert [r["iteration"] for r in hist] == list(range(len(values)))
+    # With all coefficients at zero the standardised objective is one half.
+    assert math.isclose(values[0], 0.5, rel_tol=1e-9)
     assert all(b <= a + 1e-12 for a, b in zip(values, values[1:]))
 
 

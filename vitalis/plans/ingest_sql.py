@@ -1,4 +1,4 @@
-"""Reference SQL for the ingest queries, written for DuckDB over the delivered tables.
+"""Equivalent DuckDB SQL for the ingest queries, over the delivered tables.
 
 Each constant states what the query of the same name in ``vitalis.plans.ingest``
 returns. Delimited lines are split with a field pattern (a double-quoted

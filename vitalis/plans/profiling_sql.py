@@ -1,4 +1,4 @@
-"""Reference SQL for the profiling queries, written for DuckDB over the delivered tables.
+"""Equivalent DuckDB SQL for the profiling queries, over the delivered tables.
 
 Each constant states in plain SQL what the query of the same name in
 ``vitalis.plans.profiling`` returns; the tests run both and compare. The

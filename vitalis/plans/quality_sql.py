@@ -1,4 +1,4 @@
-"""Reference SQL for the quality and delivery queries, written for DuckDB over the delivered tables.
+"""Equivalent DuckDB SQL for the quality and delivery queries, over the delivered tables.
 
 Each constant states what the query of the same name in ``vitalis.plans.quality``
 returns; the tests run both and compare. The distinct-cell estimate has no

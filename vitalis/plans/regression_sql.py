@@ -1,4 +1,4 @@
-"""Reference SQL for the regression feature queries, written for DuckDB over the delivered tables.
+"""Equivalent DuckDB SQL for the regression feature queries, over the delivered tables.
 
 Each constant states what the query of the same name in
 ``vitalis.plans.regression`` returns. The fitted coefficients have no SQL
