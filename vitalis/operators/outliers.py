@@ -1,9 +1,8 @@
 """Sigma outliers: rows far from the mean of their measure, and how they split by category.
 
-Cut-offs over the whole table are scalar subqueries: Spark runs the one-row
-aggregate once (merging the cut-offs of several measures into one job) and
-feeds the values into the filter, so no row is joined or broadcast and the
-plan stays lazy. Per-group cut-offs are an aggregate joined back through the
+Cut-offs over the whole table are one scalar subquery: Spark runs the one-row
+aggregate (all measures at once) before the main query and feeds the values
+into the filter, so no row is joined or broadcast and the plan stays lazy. Per-group cut-offs are an aggregate joined back through the
 size-checked lookup join. Shares divide by a total that is also a scalar
 subquery, never by an unpartitioned window.
 """
@@ -19,11 +18,22 @@ from vitalis.operators.joins import lookup_join
 from vitalis.session import stored
 
 
-def _cut(df: DataFrame, c: str, k: float, side: str) -> Column:
-    mean = F.avg(F.col(c).cast("double"))
-    sd = F.stddev_samp(F.col(c).cast("double"))
-    bound = mean - F.lit(k) * sd if side == "low" else mean + F.lit(k) * sd
-    return df.agg(bound.alias("cut")).scalar()
+def cutoffs(df: DataFrame, sides: Mapping[str, str], k: float = 2.0) -> dict[str, Column]:
+    """The global cut-off of each measure, as fields of one scalar subquery.
+
+    All cut-offs come from a single one-row aggregate, so the input is scanned
+    once for all of them. ``sides`` maps each measure to "low" (mean - k sd)
+    or "high" (mean + k sd), with sample (n - 1) deviations.
+    """
+    fields = []
+    for c, side in sides.items():
+        if side not in ("low", "high"):
+            raise ValueError(f"side must be 'low' or 'high', not {side!r}")
+        x = F.col(c).cast("double")
+        mean, sd = F.avg(x), F.stddev_samp(x)
+        fields.append((mean - F.lit(k) * sd if side == "low" else mean + F.lit(k) * sd).alias(c))
+    row = df.agg(F.struct(*fields).alias("cuts")).scalar()
+    return {c: row.getField(c) for c in sides}
 
 
 def _beyond(value: Column, cut: Column, side: str) -> Column:
@@ -39,11 +49,9 @@ def outlier_flags(df: DataFrame, sides: Mapping[str, str], k: float = 2.0) -> Da
     values of ``df``. A NULL value or NULL cut-off is no hit; NaN compares
     above every number.
     """
-    for c, side in sides.items():
-        if side not in ("low", "high"):
-            raise ValueError(f"side must be 'low' or 'high', not {side!r}")
+    cut = cutoffs(df, sides, k)
     return df.withColumns(
-        {f"{c}_hit": _beyond(F.col(c), _cut(df, c, k, side), side) for c, side in sides.items()}
+        {f"{c}_hit": _beyond(F.col(c), cut[c], side) for c, side in sides.items()}
     )
 
 

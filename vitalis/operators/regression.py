@@ -82,9 +82,9 @@ def training_metrics(
         F.sum(F.col("residual") * F.col("residual")).alias("sse"),
         F.var_pop(y).alias("var_y"),
     )
-    mse = F.col("sse") / F.col("n")
+    mse = F.try_divide(F.col("sse"), F.col("n").cast("double"))
     return sums.select(
         F.sqrt(mse).alias("rmse"),
         mse.alias("mse"),
-        (F.lit(1.0) - F.col("sse") / (F.col("var_y") * F.col("n"))).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var_y") * F.col("n"))).alias("r2"),
     )

@@ -136,16 +136,34 @@ def shares_from_value_counts(counts: DataFrame, k: float = 2.0) -> DataFrame:
     move the cut-offs. A NULL race is listed with count 0.
     """
     n = F.col("n").cast("double")
+    measures = ["life_expectancy", "death_rate"]
+
+    def weight(c: str) -> F.Column:
+        return F.when(F.col(c).isNotNull(), n)
+
+    def x(c: str) -> F.Column:
+        return F.col(c).cast("double")
+
+    # Two one-row aggregates over the counts: weighted means, then deviations around them.
+    means = counts.agg(
+        F.struct(*[F.try_divide(F.sum(weight(c) * x(c)), F.sum(weight(c))).alias(c) for c in measures])
+    ).scalar()
+    spread = counts.agg(
+        F.struct(
+            *[
+                F.try_divide(
+                    F.sum(weight(c) * (x(c) - means.getField(c)) * (x(c) - means.getField(c))),
+                    F.sum(weight(c)) - F.lit(1.0),
+                ).alias(c)
+                for c in measures
+            ],
+            *[F.sum(weight(c)).alias(f"n_{c}") for c in measures],
+        )
+    ).scalar()
 
     def cut(c: str) -> F.Column:
-        x = F.col(c).cast("double")
-        present = counts.filter(F.col(c).isNotNull())
-        mean = present.agg((F.sum(n * x) / F.sum(n)).alias("m")).scalar()
-        var = present.agg(
-            (F.sum(n * (x - mean) * (x - mean)) / (F.sum(n) - F.lit(1.0))).alias("v")
-        ).scalar()
-        usable = present.agg(F.sum(n).alias("c")).scalar() > F.lit(1.0)
-        return F.when(usable, mean - F.lit(k) * F.sqrt(var))
+        usable = spread.getField(f"n_{c}") > F.lit(1.0)
+        return F.when(usable, means.getField(c) - F.lit(k) * F.sqrt(spread.getField(c)))
 
     low_life, low_rate = cut("life_expectancy"), cut("death_rate")
     hit = F.coalesce(F.col("life_expectancy") < low_life, F.lit(False)) | F.coalesce(
