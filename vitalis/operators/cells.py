@@ -82,7 +82,8 @@ def upsert(
     partitioned by a hash bucket of the cell; only the buckets the new cells
     touch are read, merged and replaced (dynamic partition overwrite), and the
     merged buckets are stored before the overwrite, so the write never reads
-    the files it replaces.
+    the files it replaces. The write is rebalanced by bucket, so each bucket
+    gets few files and adaptive execution splits an oversized bucket.
     """
     fresh = stored(merge(new_writes).withColumn("bucket", _bucket(buckets)), "cell_writes")
     try:
@@ -97,7 +98,8 @@ def upsert(
         merged = merge(old.unionByName(fresh).drop("bucket"))
         result = stored(merged.withColumn("bucket", _bucket(buckets)), "cell_merge")
     (
-        result.write.mode("overwrite")
+        result.hint("rebalance", "bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(table_path)
