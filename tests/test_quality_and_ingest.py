@@ -23,6 +23,7 @@ CASES = {
     "csv_file_ingest": (I.csv_file_ingest, IS.CSV_FILE_INGEST_SQL),
     "csv_yearly_means": (I.csv_yearly_means, IS.CSV_YEARLY_MEANS_SQL),
     "corrections_upsert": (I.corrections_upsert, IS.CORRECTIONS_UPSERT_SQL),
+    "corrected_yearly_means": (I.corrected_yearly_means, IS.CORRECTED_YEARLY_MEANS_SQL),
 }
 
 

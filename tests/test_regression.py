@@ -139,3 +139,19 @@ def test_keyed_split_ignores_partitioning(spark):
     a = R.keyed_split(spark, base)
     b = R.keyed_split(spark, base).repartition(3)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_test_metrics_match_direct_predictions(spark):
+    base = data_dir("sf0.01")
+    coefs = _coefs(R.model_coefficients(spark, base))
+    rows = R.prepared_rows(spark, base).filter(~F.col("is_train"))
+    pdf = rows.select("label", feat.as_array("norm_features").alias("nf")).toPandas()
+    x = np.array(pdf["nf"].tolist(), dtype=float)
+    y = pdf["label"].to_numpy(dtype=float)
+    pred = x @ np.array([coefs[n] for n in R.FEATURES]) + coefs["intercept"]
+    mse = float(np.mean((y - pred) ** 2))
+    got = R.test_metrics(spark, base).first()
+    assert got["rows"] == len(y)
+    assert math.isclose(got["mse"], mse, rel_tol=1e-9)
+    assert math.isclose(got["rmse"] ** 2, got["mse"], rel_tol=1e-12)
+    assert math.isclose(got["r2"], 1 - np.sum((y - pred) ** 2) / np.sum((y - y.mean()) ** 2), rel_tol=1e-9)

@@ -71,11 +71,9 @@ def training_residuals(
     return scored.withColumn("residual", F.col(label).cast("double") - F.col("prediction"))
 
 
-def training_metrics(
-    model: LinearRegressionModel, train: DataFrame, label: str = "label"
-) -> DataFrame:
-    """RMSE, MSE and R-squared on the training rows, from one aggregate pass."""
-    scored = training_residuals(model, train, label)
+def fit_metrics(model: LinearRegressionModel, df: DataFrame, label: str = "label") -> DataFrame:
+    """Row count, RMSE, MSE and R-squared of the model on ``df``, from one aggregate pass."""
+    scored = training_residuals(model, df, label)
     y = F.col(label).cast("double")
     sums = scored.agg(
         F.count(F.lit(1)).alias("n"),
@@ -84,7 +82,15 @@ def training_metrics(
     )
     mse = F.try_divide(F.col("sse"), F.col("n").cast("double"))
     return sums.select(
+        F.col("n").alias("rows"),
         F.sqrt(mse).alias("rmse"),
         mse.alias("mse"),
         (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var_y") * F.col("n"))).alias("r2"),
     )
+
+
+def training_metrics(
+    model: LinearRegressionModel, train: DataFrame, label: str = "label"
+) -> DataFrame:
+    """RMSE, MSE and R-squared on the training rows, from one aggregate pass."""
+    return fit_metrics(model, train, label).select("rmse", "mse", "r2")

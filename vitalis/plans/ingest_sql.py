@@ -103,3 +103,8 @@ c AS (
   FROM w GROUP BY area_code, year, race, sex
 )
 SELECT * FROM c WHERE life_expectancy IS NOT NULL"""
+
+CORRECTED_YEARLY_MEANS_SQL = f"""WITH cells AS ({CORRECTIONS_UPSERT_SQL})
+SELECT year, count(*) AS cells, CAST(avg(death_rate) AS FLOAT) AS mean_rate,
+       CAST(avg(life_expectancy) AS FLOAT) AS mean_life
+FROM cells GROUP BY year ORDER BY year NULLS FIRST"""

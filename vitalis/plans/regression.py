@@ -193,3 +193,14 @@ def regression_job(spark: SparkSession, base: str) -> DataFrame:
     log.info("objective history %s", list(run.model.summary.objectiveHistory))
     log.info("training metrics %s", run.metrics.first().asDict())
     return run.predictions
+
+
+def test_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """RMSE, MSE and R-squared of the standard fit on the held-out test rows, with their count.
+
+    The training metrics say how well the model fits the rows it saw; these
+    say how well it predicts rows it did not see.
+    """
+    rows = stored_rows(spark, base)
+    model = _fit(rows.filter(F.col("is_train")))
+    return reg.fit_metrics(model, rows.filter(~F.col("is_train")))
