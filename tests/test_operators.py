@@ -239,3 +239,24 @@ def test_bar_matrix_keeps_categories_without_charted_series(spark):
     df = spark.createDataFrame([("R1", "Female", 1.0), ("R1", "Male", 3.0), ("R2", "other", 5.0), ("R3", "Male", None)], "race string, sex string, v double")
     got = {r["race"]: (r["female"], r["male"]) for r in chartdata.bar_matrix(df, "race", "sex", "v", {"Female": "female", "Male": "male"}).collect()}
     assert got == {"R1": (1.0, 3.0), "R2": (None, None), "R3": (None, None)}
+
+
+def test_train_test_split_is_disjoint_and_complete(spark):
+    df = spark.range(0, 2000).withColumnRenamed("id", "key")
+    for key in ("key", None):
+        train, test = features.train_test_split(df, (0.7, 0.3), 42, key)
+        assert train.join(test, "key").count() == 0
+        sizes = features.split_sizes(train, test).first()
+        assert sizes["total_rows"] == 2000
+        assert sizes["train_rows"] + sizes["test_rows"] == 2000
+        assert 1200 < sizes["train_rows"] < 1600
+    a, _ = features.train_test_split(df, key="key")
+    b, _ = features.train_test_split(df.repartition(7), key="key")
+    assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())
+
+
+def test_outlier_describe_operator(golden):
+    _, clean = golden
+    got = {r["measure"]: r for r in outliers.outlier_describe(clean, {"life": "low", "rate": "low"}).collect()}
+    assert got["life"]["count"] == 2 and got["life"]["min"] == 40.0 and got["life"]["max"] == 81.0
+    assert got["rate"]["min"] == 100.0

@@ -113,6 +113,37 @@ def keyed_split(
     return df.withColumn(out, F.substring(digest, 1, 8) < F.lit(split_threshold(train_share)))
 
 
+def train_test_split(
+    df: DataFrame,
+    weights: tuple[float, float] = (0.7, 0.3),
+    seed: int = 42,
+    key: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Disjoint training and test rows in about the given proportions.
+
+    With ``key`` the split hashes the key (reproducible under any partitioning);
+    without one it is Spark's seeded random split, which depends on how the
+    rows are partitioned.
+    """
+    share = weights[0] / (weights[0] + weights[1])
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
+    flagged = keyed_split(df, key, seed, share, "__train")
+    return (
+        flagged.filter(F.col("__train")).drop("__train"),
+        flagged.filter(~F.col("__train")).drop("__train"),
+    )
+
+
+def split_sizes(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Total, training and test row counts of two split frames, in one aggregate."""
+    tagged = train.select(F.lit(True).alias("is_train")).unionByName(
+        test.select(F.lit(False).alias("is_train"))
+    )
+    return split_counts(tagged)
+
+
 def split_counts(df: DataFrame, flag: str = "is_train") -> DataFrame:
     """Total, training and test rows in one pass."""
     return df.agg(

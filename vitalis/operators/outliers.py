@@ -133,3 +133,10 @@ def group_sigma_outliers(
     stats = stored(stats, "group_cutoffs")
     joined = lookup_join(df, stats, keys, "inner", null_safe=True)
     return joined.filter(F.coalesce(F.col(measure) < F.col("group_cutoff"), F.lit(False)))
+
+
+def outlier_describe(df: DataFrame, sides: Mapping[str, str], k: float = 2.0) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of each measure over the outlier rows."""
+    from vitalis.operators.stats import describe
+
+    return describe(sigma_outliers(df, sides, k), list(sides))

@@ -162,28 +162,46 @@ class RegressionRun:
     predictions: DataFrame
 
 
-def run_regression(spark: SparkSession, rows: DataFrame) -> RegressionRun:
-    """The whole regression over stored rows (see :func:`stored_rows`): counts, fit,
-    diagnostics and test scores."""
-    train = rows.filter(F.col("is_train"))
-    test = rows.filter(~F.col("is_train"))
-    model = _fit(train)
-    predictions = reg.predict(model, test).select(
-        "record_id", "year", "death_rate", "sex_index", "race_index", "label", "prediction"
-    )
+def regression_pipeline(
+    spark: SparkSession,
+    df: DataFrame,
+    numeric: list[str],
+    categorical: list[str],
+    label: str,
+    key: str,
+    max_iter: int = MAX_ITER,
+    reg_param: float = REG_PARAM,
+    l1_ratio: float = L1_RATIO,
+) -> RegressionRun:
+    """Index categories over all rows, build and normalise features, split by key, fit, diagnose, score.
+
+    ``df`` holds the rows to model (no NULL in the used columns); the features
+    are the numeric columns followed by the category indexes, in that order.
+    The rows are stored once in the shared folder before the passes begin.
+    """
+    indexes = {c: f"{c}_index" for c in categorical}
+    base = stored(feat.keyed_split(df, key).withColumnRenamed(label, "label"), "regression_rows")
+    _, indexed = feat.index_categories(base, indexes)
+    names = numeric + list(indexes.values())
+    rows = feat.normalize_rows(feat.assemble_features(indexed, names, "features"))
+    train, test = rows.filter(F.col("is_train")), rows.filter(~F.col("is_train"))
+    model = reg.fit_elastic_net(train, "norm_features", "label", max_iter, reg_param, l1_ratio)
     return RegressionRun(
         model=model,
         counts=feat.split_counts(rows),
-        coefficients=reg.model_coefficients(spark, model, FEATURES),
+        coefficients=reg.model_coefficients(spark, model, names),
         history=reg.objective_history(spark, model),
         metrics=reg.training_metrics(model, train),
-        predictions=predictions,
+        predictions=reg.predict(model, test).select(key, *names, "label", "prediction"),
     )
 
 
 def regression_job(spark: SparkSession, base: str) -> DataFrame:
     """The whole regression run; logs counts, model and training metrics, returns scored test rows."""
-    run = run_regression(spark, stored_rows(spark, base))
+    rows = feat.regression_rows(vital_records(spark, base))
+    run = regression_pipeline(
+        spark, rows, ["year", "death_rate"], list(CATEGORIES), "label", "record_id"
+    )
     counts = run.counts.first()
     log.info(
         "rows %s, training %s, test %s", counts["total_rows"], counts["train_rows"], counts["test_rows"]
