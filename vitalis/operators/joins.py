@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Largest lookup table, in estimated bytes, that is broadcast to every executor.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Number of partitions a hot key's fact rows are spread over.
 DEFAULT_SALT_BUCKETS = 64
 # Share of all fact rows above which a key counts as hot.
@@ -35,26 +35,36 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     *,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     hot_share: float = DEFAULT_HOT_SHARE,
     null_safe: bool = False,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``large`` to ``small``, whose ``on`` keys are unique.
 
     ``how`` is ``"left"`` or ``"inner"`` (the fact side is always kept on the
     left). With ``null_safe`` a NULL key matches a NULL key, as when NULL is a
-    group of its own. Counting ``small`` runs a job; callers pass a table read,
-    an aggregate that is cheap to count, or a checkpointed frame.
+    group of its own. ``small`` is broadcast when its row count times its
+    estimated row width is at most ``max_broadcast_bytes`` (or, when given,
+    its row count is at most ``max_broadcast_rows``). Counting ``small`` runs
+    a job; callers pass a table read, a cheap aggregate, or a stored frame.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
     if null_safe:
         return _null_safe_join(
-            large, small, list(on), how, max_broadcast_rows, salt_buckets, hot_share
+            large, small, list(on), how, max_broadcast_rows, salt_buckets, hot_share,
+            max_broadcast_bytes,
         )
     keys = list(on)
-    if small.count() <= max_broadcast_rows:
+    rows = small.count()
+    fits = (
+        rows <= max_broadcast_rows
+        if max_broadcast_rows is not None
+        else rows * row_width(small) <= max_broadcast_bytes
+    )
+    if fits:
         return large.join(F.broadcast(small), keys, how)
 
     key_counts = large.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
@@ -79,7 +89,18 @@ def lookup_join(
     return salted_large.join(salted_small, keys + [_SALT], how).drop(_SALT, _HOT)
 
 
-def _null_safe_join(large, small, keys, how, max_broadcast_rows, salt_buckets, hot_share):
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row, from the column types (strings count 20 bytes, as Spark assumes)."""
+    sizes = {
+        "boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "float": 4, "date": 4,
+        "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 20,
+    }
+    return 8 + sum(sizes.get(f.dataType.simpleString(), 64) for f in df.schema.fields)
+
+
+def _null_safe_join(
+    large, small, keys, how, max_broadcast_rows, salt_buckets, hot_share, max_broadcast_bytes
+):
     def encoded(df: DataFrame) -> DataFrame:
         cols = {}
         for i, k in enumerate(keys):
@@ -96,5 +117,6 @@ def _null_safe_join(large, small, keys, how, max_broadcast_rows, salt_buckets, h
         max_broadcast_rows=max_broadcast_rows,
         salt_buckets=salt_buckets,
         hot_share=hot_share,
+        max_broadcast_bytes=max_broadcast_bytes,
     )
     return joined.drop(*helper)

@@ -1,8 +1,9 @@
 """Data quality: category variants, parse failures, repeated deliveries, validation, coverage.
 
 All checks are single aggregates or projections over the raw rows. The one
-check that needs another table (is the area registered?) goes through the
-size-checked lookup join, so a busy area cannot become a straggler.
+check that needs another table (is the area registered?) first reduces the
+rows to their distinct keys and finds the few keys the registry lacks; only
+that small set meets the rows again, through the size-checked lookup join.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.operators.joins import lookup_join
+from vitalis.session import stored
 
 
 def category_inventory(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -71,10 +73,23 @@ def duplicate_report(df: DataFrame, key: str, carry: Sequence[str] = ()) -> Data
 def registered_flag(
     df: DataFrame, registry: DataFrame, key: str, out: str = "registered"
 ) -> DataFrame:
-    """Add ``out``: true when the row's ``key`` equals a key of ``registry`` (unique keys)."""
-    known = registry.select(key, F.lit(True).alias(out))
-    joined = lookup_join(df, known, [key], "left")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(False)))
+    """Add ``out``: true when the row's ``key`` equals a key of ``registry``.
+
+    Only the keys missing from the registry matter, and they are few: the
+    distinct keys of ``df`` (a partial aggregate) are anti-joined with the
+    registry, the missing ones are stored, and that small set is joined back
+    to the rows through the size-checked lookup join. The rows of ``df``
+    themselves are never shuffled to meet the registry. A NULL key is never
+    registered.
+    """
+    keys = df.select(key).distinct()
+    missing = keys.join(registry.select(key).distinct(), key, "left_anti").select(
+        key, F.lit(True).alias("__missing")
+    )
+    missing = stored(missing, "unregistered_keys")
+    joined = lookup_join(df, missing, [key], "left")
+    flag = F.col(key).isNotNull() & F.col("__missing").isNull()
+    return joined.withColumn(out, flag).drop("__missing")
 
 
 def failed_checks(checks: Sequence[tuple[str, Column]]) -> Column:
