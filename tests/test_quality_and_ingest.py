@@ -18,6 +18,7 @@ CASES = {
     "area_summary": (Q.area_summary, QS.AREA_SUMMARY_SQL),
     "submission_reconciliation": (Q.submission_reconciliation, QS.SUBMISSION_RECONCILIATION_SQL),
     "late_arrivals": (Q.late_arrivals, QS.LATE_ARRIVALS_SQL),
+    "revision_drift": (Q.revision_drift, QS.REVISION_DRIFT_SQL),
     "clean_records": (I.clean_records, IS.CLEAN_RECORDS_SQL),
     "record_validation": (I.record_validation, IS.RECORD_VALIDATION_SQL),
     "csv_file_ingest": (I.csv_file_ingest, IS.CSV_FILE_INGEST_SQL),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions import is_number, is_whole_number, to_float
 from vitalis.operators import quality
+from vitalis.operators.clean import clean_vital_records
 from vitalis.operators.joins import lookup_join
 from vitalis.sources.tables import areas, csv_lines, submissions, vital_records
 
@@ -108,3 +109,43 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("late_rows"),
         (F.max("delay") / F.lit(float(HOUR_MICROS))).alias("max_delay_hours"),
     )
+
+
+def revision_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far resubmitted values move from the first delivery, per area and year.
+
+    Clean records are tied to their file's revision (1 for a first delivery,
+    2 or 3 for a resubmission). For every cell (area, year, race, sex) that
+    has both a first delivery and a resubmission, the cell's mean values in
+    its latest revision are compared with those of revision 1. Output per area
+    and year: the cells compared, the mean and largest absolute change of life
+    expectancy, and the mean absolute change of death rate (over cells with a
+    rate in both). Records whose file is not among the submissions are skipped.
+    """
+    cell = ["area_code", "year", "race", "sex"]
+    revisions = submissions(spark, base).select("file_id", "revision")
+    rows = lookup_join(
+        clean_vital_records(vital_records(spark, base)), revisions, ["file_id"], "inner"
+    )
+    per_revision = rows.groupBy(*cell, "revision").agg(
+        F.avg(F.col("life_expectancy").cast("double")).alias("life"),
+        F.avg(F.col("death_rate").cast("double")).alias("rate"),
+    )
+    first = F.col("revision") == 1
+    per_cell = per_revision.groupBy(*cell).agg(
+        F.max(F.when(first, F.col("life"))).alias("first_life"),
+        F.max(F.when(first, F.col("rate"))).alias("first_rate"),
+        F.count_if(first).alias("firsts"),
+        F.max("revision").alias("latest"),
+        F.max_by("life", "revision").alias("latest_life"),
+        F.max_by("rate", "revision").alias("latest_rate"),
+    )
+    compared = per_cell.filter((F.col("firsts") > 0) & (F.col("latest") > 1))
+    life_change = F.abs(F.col("latest_life") - F.col("first_life"))
+    rate_change = F.abs(F.col("latest_rate") - F.col("first_rate"))
+    return compared.groupBy("area_code", "year").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.avg(life_change).alias("mean_abs_life_change"),
+        F.max(life_change).alias("max_abs_life_change"),
+        F.avg(rate_change).alias("mean_abs_rate_change"),
+    )

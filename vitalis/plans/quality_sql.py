@@ -5,7 +5,7 @@ returns; the tests run both and compare. The distinct-cell estimate has no
 exact SQL form and is checked against an exact count instead.
 """
 
-from vitalis.plans.profiling_sql import _DECIMAL, _WHOLE, _WS, _number
+from vitalis.plans.profiling_sql import CLEAN_RECORDS_CTE, _DECIMAL, _WHOLE, _WS, _number
 
 CATEGORY_INVENTORY_SQL = """SELECT 'race' AS column_name, race AS value, count(*) AS rows
 FROM vital_records GROUP BY race
@@ -67,3 +67,27 @@ LATE_ARRIVALS_SQL = """WITH d AS (
 )
 SELECT file_id, count(*) AS late_rows, max(delay) / 3600000000.0 AS max_delay_hours
 FROM d WHERE delay > 86400000000 GROUP BY file_id"""
+
+REVISION_DRIFT_SQL = f"""WITH {CLEAN_RECORDS_CTE},
+r AS (
+  SELECT c.area_code, c.year, c.race, c.sex, s.revision,
+         avg(c.life_expectancy) AS life, avg(c.death_rate) AS rate
+  FROM clean c JOIN submissions s ON s.file_id = c.file_id
+  GROUP BY c.area_code, c.year, c.race, c.sex, s.revision
+),
+cells AS (
+  SELECT area_code, year, race, sex,
+         max(life) FILTER (WHERE revision = 1) AS first_life,
+         max(rate) FILTER (WHERE revision = 1) AS first_rate,
+         count(*) FILTER (WHERE revision = 1) AS firsts,
+         max(revision) AS latest,
+         arg_max_null(life, revision) AS latest_life,
+         arg_max_null(rate, revision) AS latest_rate
+  FROM r GROUP BY area_code, year, race, sex
+)
+SELECT area_code, year, count(*) AS cells,
+       avg(abs(latest_life - first_life)) AS mean_abs_life_change,
+       max(abs(latest_life - first_life)) AS max_abs_life_change,
+       avg(abs(latest_rate - first_rate)) AS mean_abs_rate_change
+FROM cells WHERE firsts > 0 AND latest > 1
+GROUP BY area_code, year"""
