@@ -260,3 +260,26 @@ def test_outlier_describe_operator(golden):
     got = {r["measure"]: r for r in outliers.outlier_describe(clean, {"life": "low", "rate": "low"}).collect()}
     assert got["life"]["count"] == 2 and got["life"]["min"] == 40.0 and got["life"]["max"] == 81.0
     assert got["rate"]["min"] == 100.0
+
+
+def test_profiling_report_on_other_column_names(spark, golden):
+    from vitalis.plans.profiling import profiling_report
+
+    _, clean = golden
+    report = profiling_report(
+        spark, clean, {"total_rows": 13, "clean_rows": 11}, period="Year",
+        dims=("Race", "Sex"), measures=("life", "rate"),
+    )
+    cut = {r["measure"]: r["value"] for r in report.filter(F.col("section") == "cutoffs").collect()}
+    assert math.isclose(cut["life"], 50.2841, rel_tol=1e-5)
+    assert math.isclose(cut["rate"], 320.79, rel_tol=1e-5)
+    shares = {
+        (r["race"], r["statistic"]): r["value"]
+        for r in report.filter((F.col("section") == "outlier_shares") & (F.col("grouping") == "race")).collect()
+    }
+    assert shares == {("R1", "count"): 1.0, ("R1", "percent"): 50.0, ("R2", "count"): 1.0, ("R2", "percent"): 50.0}
+    yearly = report.filter(
+        (F.col("section") == "statistics") & (F.col("grouping") == "year") & (F.col("statistic") == "count")
+        & (F.col("measure") == "life")
+    )
+    assert sorted((r["year"], r["value"]) for r in yearly.collect()) == [(2000, 4.0), (2001, 4.0), (2002, 3.0)]

@@ -300,25 +300,37 @@ def _report(df: DataFrame, section: str) -> DataFrame:
     return out.select(*REPORT_COLUMNS)
 
 
-def profiling_report(spark: SparkSession, clean: DataFrame, counts: dict[str, int], k: float = 2.0) -> DataFrame:
-    """The profile of cleaned records as one long table of statistics.
+def profiling_report(
+    spark: SparkSession,
+    clean: DataFrame,
+    counts: dict[str, int],
+    k: float = 2.0,
+    period: str = "year",
+    dims: tuple[str, str] = ("race", "sex"),
+    measures: tuple[str, ...] = tuple(MEASURES),
+) -> DataFrame:
+    """The profile of cleaned rows as one long table of statistics.
 
     Sections: ``counts`` (rows before and after cleaning), ``statistics``
-    (count, mean, deviation, min and max of both measures overall, per year,
-    per race, per sex and per race and sex, from one grouping-sets pass),
-    ``cutoffs`` (global low cut-offs), ``outliers`` (the same statistics over
-    the low outliers) and ``outlier_shares`` (outlier count and percentage per
-    race and per sex). The per-year rows are the trend lines, and the race and
-    sex means are the bar charts.
+    (count, mean, deviation, min and max of every measure overall, per period,
+    per category and per category pair, from one grouping-sets pass),
+    ``cutoffs`` (global low cut-offs ``k`` deviations below the means),
+    ``outliers`` (the same statistics over the low outliers) and
+    ``outlier_shares`` (outlier count and percentage per category). The
+    per-period rows are the trend lines and the pair means are the bar charts.
+    Columns are named after the vital records (year, race, sex) whatever the
+    input columns are called.
     """
-    measures = list(MEASURES)
+    first, second = dims
+    keys = [period, first, second]
+    measures = list(measures)
     count_rows = spark.createDataFrame(
         [(name, float(value)) for name, value in counts.items()], "statistic string, value double"
     )
     profile = stats.grouping_sets_profile(
         clean,
-        {"all": [], "year": ["year"], "race": ["race"], "sex": ["sex"], "race_sex": ["race", "sex"]},
-        ["year", "race", "sex"],
+        {"all": [], "year": [period], "race": [first], "sex": [second], "race_sex": [first, second]},
+        keys,
         measures,
     )
     profile = stored(profile, "profile_statistics")
@@ -344,24 +356,22 @@ def profiling_report(spark: SparkSession, clean: DataFrame, counts: dict[str, in
     for m in measures:
         hit = hit | F.coalesce(F.col(m) < cut[m], F.lit(False))
     flagged = clean.filter(hit)
-    outlier_stats = stats.grouping_sets_profile(
-        flagged, {"all": []}, ["year", "race", "sex"], measures
-    )
+    outlier_stats = stats.grouping_sets_profile(flagged, {"all": []}, keys, measures)
     shares = (
-        flagged.groupingSets([["race"], ["sex"]], "race", "sex")
-        .agg(F.grouping_id("race", "sex").alias("__gid"), F.count("race").alias("cr"),
-             F.count("sex").alias("cs"))
+        flagged.groupingSets([[first], [second]], first, second)
+        .agg(F.grouping_id(first, second).alias("__gid"), F.count(first).alias("c1"),
+             F.count(second).alias("c2"))
         .select(
             F.when(F.col("__gid") == 1, "race").otherwise("sex").alias("grouping"),
-            "race",
-            "sex",
-            F.when(F.col("__gid") == 1, F.col("cr")).otherwise(F.col("cs")).alias("count"),
+            first,
+            second,
+            F.when(F.col("__gid") == 1, F.col("c1")).otherwise(F.col("c2")).alias("count"),
         )
     )
     shares = shares.withColumn("__total", F.sum("count").over(Window.partitionBy("grouping")))
     total = F.col("__total")
     shares = shares.select(
-        "grouping", "race", "sex",
+        "grouping", first, second,
         F.inline(F.array(
             F.struct(F.lit("count").alias("statistic"), F.col("count").cast("double").alias("value")),
             F.struct(
@@ -370,12 +380,17 @@ def profiling_report(spark: SparkSession, clean: DataFrame, counts: dict[str, in
             ),
         )),
     )
+    names = {period: "year", first: "race", second: "sex"}
+
+    def report(df: DataFrame, section: str) -> DataFrame:
+        return _report(df.withColumnsRenamed({c: n for c, n in names.items() if c in df.columns}), section)
+
     return (
-        _report(count_rows, "counts")
-        .unionByName(_report(profile, "statistics"))
-        .unionByName(_report(cutoffs, "cutoffs"))
-        .unionByName(_report(outlier_stats, "outliers"))
-        .unionByName(_report(shares, "outlier_shares"))
+        report(count_rows, "counts")
+        .unionByName(report(profile, "statistics"))
+        .unionByName(report(cutoffs, "cutoffs"))
+        .unionByName(report(outlier_stats, "outliers"))
+        .unionByName(report(shares, "outlier_shares"))
     )
 
 
