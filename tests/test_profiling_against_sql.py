@@ -40,6 +40,7 @@ CASES = {
     "outlier_share_by_race_sex": (P.outlier_share_by_race_sex, S.OUTLIER_SHARE_BY_RACE_SEX_SQL),
     "outliers_by_year": (P.outliers_by_year, S.OUTLIERS_BY_YEAR_SQL),
     "group_sigma_outliers": (P.group_sigma_outliers, S.GROUP_SIGMA_OUTLIERS_SQL),
+    "cleaned_category_means": (P.cleaned_category_means, S.CLEANED_CATEGORY_MEANS_SQL),
 }
 
 

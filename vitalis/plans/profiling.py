@@ -399,3 +399,30 @@ def profiling_job(spark: SparkSession, base: str) -> DataFrame:
     target = new_output_path(spark, "profiling_clean")
     counts = write_clean_records(vital_records(spark, base), target)
     return profiling_report(spark, spark.read.parquet(target), counts)
+
+
+def cleaned_category_means(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and means per race and sex after folding case, surrounding spaces and Unicode form.
+
+    Spellings such as 'Rivière', 'rivière ' and a decomposed 'Rivière' are
+    one group here: categories are compared trimmed, under Spark's
+    case-insensitive Unicode collation (which also equates composed and
+    decomposed accents). Each group is labelled with its most frequent raw
+    spelling (ties: the smallest), and ``spellings`` counts the raw
+    (race, sex) spellings folded into it. Other abbreviations ('F', 'M')
+    stay separate.
+    """
+    folded = clean_rows(spark, base).withColumns(
+        {
+            "__race": F.collate(F.btrim("race"), "UNICODE_CI"),
+            "__sex": F.collate(F.btrim("sex"), "UNICODE_CI"),
+        }
+    )
+    return folded.groupBy("__race", "__sex").agg(
+        F.mode("race", True).alias("race"),
+        F.mode("sex", True).alias("sex"),
+        F.count_distinct(F.struct("race", "sex")).alias("spellings"),
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.col("life_expectancy").cast("double")).alias("mean_life"),
+        F.avg(F.col("death_rate").cast("double")).alias("mean_rate"),
+    ).drop("__race", "__sex")

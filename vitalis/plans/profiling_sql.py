@@ -221,3 +221,19 @@ g AS (SELECT race, sex, avg(life_expectancy) AS group_mean,
 SELECT c.record_id, c.race, c.sex, c.life_expectancy, g.group_mean, g.group_cutoff
 FROM clean c JOIN g ON c.race IS NOT DISTINCT FROM g.race AND c.sex IS NOT DISTINCT FROM g.sex
 WHERE c.life_expectancy < g.group_cutoff"""
+
+CLEANED_CATEGORY_MEANS_SQL = f"""WITH {CLEAN_RECORDS_CTE},
+f AS (SELECT *, lower(nfc_normalize(trim(race))) AS rk, lower(nfc_normalize(trim(sex))) AS sk FROM clean),
+rs AS (SELECT rk, sk, race, count(*) AS n FROM f GROUP BY rk, sk, race),
+ss AS (SELECT rk, sk, sex, count(*) AS n FROM f GROUP BY rk, sk, sex),
+rl AS (SELECT rk, sk, first(race ORDER BY n DESC, race) AS race FROM rs GROUP BY rk, sk),
+sl AS (SELECT rk, sk, first(sex ORDER BY n DESC, sex) AS sex FROM ss GROUP BY rk, sk),
+g AS (
+  SELECT rk, sk, count(DISTINCT (race, sex)) AS spellings, count(*) AS rows,
+         avg(life_expectancy) AS mean_life, avg(death_rate) AS mean_rate
+  FROM f GROUP BY rk, sk
+)
+SELECT rl.race, sl.sex, g.spellings, g.rows, g.mean_life, g.mean_rate
+FROM g
+JOIN rl ON rl.rk IS NOT DISTINCT FROM g.rk AND rl.sk IS NOT DISTINCT FROM g.sk
+JOIN sl ON sl.rk IS NOT DISTINCT FROM g.rk AND sl.sk IS NOT DISTINCT FROM g.sk"""
