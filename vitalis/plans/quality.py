@@ -9,6 +9,7 @@ from vitalis.functions import is_number, is_whole_number, to_float
 from vitalis.operators import quality
 from vitalis.operators.clean import clean_vital_records
 from vitalis.operators.joins import lookup_join
+from vitalis.session import stored
 from vitalis.sources.tables import areas, csv_lines, submissions, vital_records
 
 # One hour in microseconds, and the delay after which a record counts as late.
@@ -95,19 +96,47 @@ def submission_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
-    """Per file, records that arrived more than a day after the file, and the longest delay in hours."""
+    """Per file, records that arrived more than a day after the file, and the longest delay in hours.
+
+    Exact, without moving every record to its file: records are first counted
+    per file and hour of arrival (a partial aggregate; on-time records of a
+    file fall in a handful of hours). Each hour then lies wholly after the
+    file's deadline (all its records are late), wholly before it (none are),
+    or contains it; only the records of that one boundary hour per file are
+    compared one by one, and those hours are few enough to be broadcast.
+    Records whose file is not among the submissions are ignored.
+    """
+    hour = F.lit(HOUR_MICROS)
     files = submissions(spark, base).select(
-        "file_id", F.col("received_at").alias("file_received_at")
+        "file_id", F.unix_micros("received_at").alias("file_us")
+    )
+    us = F.unix_micros("received_at")
+    rows = vital_records(spark, base).select(
+        "file_id", us.alias("us"), ((us - F.pmod(us, hour)) / hour).cast("bigint").alias("hour")
+    )
+    buckets = rows.groupBy("file_id", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.max("us").alias("last_us")
+    )
+    deadline = F.col("file_us") + F.lit(LATE_AFTER_HOURS * HOUR_MICROS)
+    start = F.col("hour") * hour
+    timed = stored(
+        lookup_join(buckets, files, ["file_id"], "inner").withColumn("deadline", deadline),
+        "late_arrival_hours",
     )
-    rows = vital_records(spark, base).select("file_id", "received_at")
-    joined = lookup_join(rows, files, ["file_id"], "inner")
-    delay = F.unix_micros("received_at") - F.unix_micros("file_received_at")
-    late = joined.select("file_id", delay.alias("delay")).filter(
-        F.col("delay") > F.lit(LATE_AFTER_HOURS * HOUR_MICROS)
+    whole = timed.filter(start > F.col("deadline")).select("file_id", "file_us", "n", "last_us")
+    boundary = timed.filter(
+        (start <= F.col("deadline")) & (start + hour - F.lit(1) > F.col("deadline"))
+    ).select("file_id", "hour", "file_us", "deadline")
+    edge = (
+        lookup_join(rows, boundary, ["file_id", "hour"], "inner")
+        .filter(F.col("us") > F.col("deadline"))
+        .groupBy("file_id", "file_us")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("us").alias("last_us"))
     )
+    late = whole.unionByName(edge)
     return late.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("late_rows"),
-        (F.max("delay") / F.lit(float(HOUR_MICROS))).alias("max_delay_hours"),
+        F.sum("n").alias("late_rows"),
+        ((F.max("last_us") - F.max("file_us")) / F.lit(float(HOUR_MICROS))).alias("max_delay_hours"),
     )
 
 
