@@ -283,3 +283,24 @@ def test_profiling_report_on_other_column_names(spark, golden):
         & (F.col("measure") == "life")
     )
     assert sorted((r["year"], r["value"]) for r in yearly.collect()) == [(2000, 4.0), (2001, 4.0), (2002, 3.0)]
+
+
+def test_csv_scan_edge_rows(spark, scratch):
+    # Rows made up for the test: a quoted delimiter, a short row, an extra field, NaN and text.
+    text = 'Year,Race,Sex,Value\n999,"Delta, Upper",F,NaN\n1000,R1\n2000,R2,M, 47.3 ,extra\n2001,R3,F,abc\n'
+    path = os.path.join(scratch, "edge.csv")
+    with open(path, "w") as f:
+        f.write(text)
+    raw = csv_scan(spark, path)
+    assert raw.columns == ["Year", "Race", "Sex", "Value"]
+    assert [f.dataType.simpleString() for f in raw.schema.fields] == ["string"] * 4
+    rows = raw.collect()
+    assert rows[0]["Race"] == "Delta, Upper"
+    assert (rows[1]["Sex"], rows[1]["Value"]) == (None, None)
+    assert rows[2]["Value"] == " 47.3 "
+    typed = cast_period(cast_measures(raw, ["Value"]), "Year")
+    kept = filter_not_null(typed, ["Value"]).orderBy("Year").collect()
+    assert [r["Year"] for r in kept] == [999, 2000]
+    assert math.isnan(kept[0]["Value"]) and math.isclose(kept[1]["Value"], 47.3, rel_tol=1e-6)
+    ordered = [r["Year"] for r in stats.mean_by_period(typed, "Year", {"Value": "v"}).collect()]
+    assert ordered == [999, 1000, 2000, 2001]
