@@ -1,14 +1,19 @@
 """Joining a large fact table to a keyed lookup table without hot-key stragglers.
 
-A lookup table (submission headers, registered areas, per-group statistics)
-has one row per key, but it grows with the data, so it is broadcast only after
-its row count has been checked. Above the limit the join shuffles; one key may
-then hold a large share of the fact rows (a busy area, a huge file, the
-``All Groups`` population), so keys above a share of the fact rows are salted:
-their fact rows are spread over ``salt_buckets`` partitions and their single
-lookup row is copied once per bucket. The hot-key list itself is bounded by
-construction: at most ``1 / hot_share`` keys can each hold ``hot_share`` of
-the rows, so broadcasting it is safe.
+A lookup table (file header positions, unregistered areas, per-group
+statistics) has one row per key, but it grows with the data, so it is
+broadcast only after its size has been checked (row count times estimated row
+width). Above the limit the join shuffles; one key may then hold a large share
+of the fact rows (a busy area, a huge file, the ``All Groups`` population), so
+keys above a share of the fact rows are salted: their fact rows are spread
+over ``salt_buckets`` partitions and their single lookup row is copied once
+per bucket. The hot-key list itself is bounded by construction: at most
+``1 / hot_share`` keys can each hold ``hot_share`` of the rows, so
+broadcasting it is safe.
+
+The salt is a row's position in its input partition, so identical copies of a
+row are spread too; a retried task re-reads the same input split in the same
+order and assigns the same salts.
 """
 
 from __future__ import annotations
