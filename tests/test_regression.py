@@ -155,3 +155,18 @@ def test_test_metrics_match_direct_predictions(spark):
     assert math.isclose(got["mse"], mse, rel_tol=1e-9)
     assert math.isclose(got["rmse"] ** 2, got["mse"], rel_tol=1e-12)
     assert math.isclose(got["r2"], 1 - np.sum((y - pred) ** 2) / np.sum((y - y.mean()) ** 2), rel_tol=1e-9)
+
+
+def test_kept_model_scores_like_the_fitted_one(spark, scratch):
+    from pyspark.ml.regression import LinearRegressionModel
+
+    from vitalis.operators import regression as reg
+
+    rows = R.prepared_rows(spark, data_dir("odd"))
+    model = R._fit(rows.filter(F.col("is_train")))
+    path = reg.save_model(model, f"{scratch}/model")
+    loaded = LinearRegressionModel.load(path)
+    test = rows.filter(~F.col("is_train"))
+    a = sorted(r["prediction"] for r in reg.predict(model, test).select("prediction").collect())
+    b = sorted(r["prediction"] for r in reg.predict(loaded, test).select("prediction").collect())
+    assert a == b

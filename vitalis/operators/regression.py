@@ -40,6 +40,12 @@ def fit_elastic_net(
     return lr.fit(df)
 
 
+def save_model(model: LinearRegressionModel, path: str) -> str:
+    """Keep a fitted model for later scoring (load it with ``LinearRegressionModel.load``)."""
+    model.write().save(path)
+    return path
+
+
 def model_coefficients(
     spark: SparkSession, model: LinearRegressionModel, names: Sequence[str]
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vitalis.operators import features as feat
 from vitalis.operators import regression as reg
-from vitalis.session import stored
+from vitalis.session import new_output_path, stored
 from vitalis.sources.tables import vital_records
 
 log = logging.getLogger(__name__)
@@ -115,8 +115,10 @@ def split_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_coefficients(spark: SparkSession, base: str) -> DataFrame:
-    """Coefficients and intercept of the standard 20-iteration fit."""
+    """Coefficients and intercept of the standard 20-iteration fit; the model is kept for scoring."""
     model = _fit(_training(spark, base))
+    path = reg.save_model(model, new_output_path(spark, "elastic_net_model"))
+    log.info("elastic-net model kept at %s", path)
     return reg.model_coefficients(spark, model, FEATURES)
 
 
@@ -210,6 +212,7 @@ def regression_job(spark: SparkSession, base: str) -> DataFrame:
     log.info("iterations %s", run.model.summary.totalIterations)
     log.info("objective history %s", list(run.model.summary.objectiveHistory))
     log.info("training metrics %s", run.metrics.first().asDict())
+    log.info("model kept at %s", reg.save_model(run.model, new_output_path(spark, "elastic_net_model")))
     return run.predictions
 
 
