@@ -127,77 +127,6 @@ def start_group_means(
     return _start_snapshot(groups, output, checkpoint, lambda df: df, available_now, interval)
 
 
-def shares_from_value_counts(counts: DataFrame, k: float = 2.0) -> DataFrame:
-    """Outlier share per race from counts of identical (race, life, rate) rows.
-
-    The counts are a sufficient summary of the clean rows for this question:
-    cut-offs (mean minus ``k`` sample deviations, from weighted moments) and
-    the outlier rows below them can be recomputed exactly whenever new rows
-    move the cut-offs. A NULL race is listed with count 0.
-    """
-    n = F.col("n").cast("double")
-    measures = ["life_expectancy", "death_rate"]
-
-    def weight(c: str) -> F.Column:
-        return F.when(F.col(c).isNotNull(), n)
-
-    def x(c: str) -> F.Column:
-        return F.col(c).cast("double")
-
-    # Two one-row aggregates over the counts: weighted means, then deviations around them.
-    means = counts.agg(
-        F.struct(*[F.try_divide(F.sum(weight(c) * x(c)), F.sum(weight(c))).alias(c) for c in measures])
-    ).scalar()
-    spread = counts.agg(
-        F.struct(
-            *[
-                F.try_divide(
-                    F.sum(weight(c) * (x(c) - means.getField(c)) * (x(c) - means.getField(c))),
-                    F.sum(weight(c)) - F.lit(1.0),
-                ).alias(c)
-                for c in measures
-            ],
-            *[F.sum(weight(c)).alias(f"n_{c}") for c in measures],
-        )
-    ).scalar()
-
-    def cut(c: str) -> F.Column:
-        usable = spread.getField(f"n_{c}") > F.lit(1.0)
-        return F.when(usable, means.getField(c) - F.lit(k) * F.sqrt(spread.getField(c)))
-
-    low_life, low_rate = cut("life_expectancy"), cut("death_rate")
-    hit = F.coalesce(F.col("life_expectancy") < low_life, F.lit(False)) | F.coalesce(
-        F.col("death_rate") < low_rate, F.lit(False)
-    )
-    per_race = (
-        counts.filter(hit)
-        .groupBy("race")
-        .agg(F.sum(F.when(F.col("race").isNotNull(), F.col("n")).otherwise(F.lit(0))).alias("count"))
-    )
-    total = per_race.agg(F.sum("count").alias("t")).scalar()
-    share = F.try_divide(F.col("count").cast("double"), total.cast("double")) * F.lit(100.0)
-    return per_race.select("race", F.col("count").cast("bigint").alias("count"), share.cast("float").alias("percent"))
-
-
-def start_outlier_shares(
-    records: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-    interval: str = "1 minute", k: float = 2.0,
-) -> StreamingQuery:
-    """Keep the outlier share per race current at ``output``, revising earlier decisions.
-
-    The state holds a count per distinct (race, life, rate) combination, not
-    the rows; every micro-batch recomputes the cut-offs and the shares from it,
-    so rows judged under earlier cut-offs are judged again.
-    """
-    clean = clean_vital_records(records)
-    counts = clean.groupBy("race", "life_expectancy", "death_rate").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return _start_snapshot(
-        counts, output, checkpoint, lambda df: shares_from_value_counts(df, k), available_now, interval
-    )
-
-
 def start_csv_ingest(
     lines: DataFrame, output: str, checkpoint: str, available_now: bool = True,
     interval: str = "1 minute",
