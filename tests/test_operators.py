@@ -304,3 +304,14 @@ def test_csv_scan_edge_rows(spark, scratch):
     assert math.isnan(kept[0]["Value"]) and math.isclose(kept[1]["Value"], 47.3, rel_tol=1e-6)
     ordered = [r["Year"] for r in stats.mean_by_period(typed, "Year", {"Value": "v"}).collect()]
     assert ordered == [999, 1000, 2000, 2001]
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from conftest import data_dir
+    from vitalis.__main__ import jobs, main
+
+    assert {"yearly_means", "regression_job", "corrections_upsert"} <= set(jobs())
+    out = f"{scratch}/out"
+    main(["row_counts", data_dir("sf0.001"), out])
+    row = spark.read.parquet(out).first()
+    assert row["total_rows"] == row["clean_rows"] + row["dropped_rows"] > 0
