@@ -315,3 +315,35 @@ def test_command_line_runs_a_job(spark, scratch):
     main(["row_counts", data_dir("sf0.001"), out])
     row = spark.read.parquet(out).first()
     assert row["total_rows"] == row["clean_rows"] + row["dropped_rows"] > 0
+
+
+def test_csv_file_profile_and_regression(spark, scratch):
+    from vitalis.plans import csv_files
+
+    path = os.path.join(scratch, "golden.csv")
+    with open(path, "w") as f:
+        f.write(GOLDEN_CSV)
+    raw = csv_files.read_vital_csv(spark, path)
+    assert raw.count() == 13
+    report = csv_files.profile_csv(spark, path)
+    counts = {r["statistic"]: r["value"] for r in report.filter(F.col("section") == "counts").collect()}
+    assert counts == {"total_rows": 13.0, "clean_rows": 11.0, "dropped_rows": 2.0}
+    cut = {r["measure"]: r["value"] for r in report.filter(F.col("section") == "cutoffs").collect()}
+    assert math.isclose(cut["life_expectancy"], 50.2841, rel_tol=1e-5)
+    run = csv_files.regress_csv(spark, path)
+    counts = run.counts.first()
+    # The row with no death rate is not a regression row.
+    assert counts["total_rows"] == 10
+    assert run.predictions.count() == counts["test_rows"]
+    assert [r["term"] for r in run.coefficients.collect()] == ["year", "death_rate", "sex_index", "race_index", "intercept"]
+
+
+def test_command_line_scores_a_csv_file(spark, scratch):
+    from vitalis.__main__ import main
+
+    path = os.path.join(scratch, "golden.csv")
+    with open(path, "w") as f:
+        f.write(GOLDEN_CSV)
+    main(["score_csv", path, f"{scratch}/scored"])
+    scored = spark.read.parquet(f"{scratch}/scored")
+    assert scored.columns == ["record_id", "year", "death_rate", "sex_index", "race_index", "label", "prediction"]

@@ -4,7 +4,8 @@
 
 JOB is the name of a job in ``vitalis.plans`` (for example ``yearly_means``
 or ``regression_job``), TABLES the folder holding ``<table>.parquet`` for each
-delivered table, OUTPUT the folder to write. The session comes from the
+delivered table (for ``profile_csv`` and ``score_csv``: the CSV files),
+OUTPUT the folder to write. The session comes from the
 environment (``spark-submit`` or a local default); it must name a shared
 ``spark.checkpoint.dir`` for jobs that store intermediate tables.
 """
@@ -15,20 +16,22 @@ import argparse
 import inspect
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from vitalis.plans import ingest, profiling, quality, regression
+from vitalis.plans import csv_files, ingest, profiling, quality, regression
 
-MODULES = (profiling, regression, quality, ingest)
+MODULES = (profiling, regression, quality, ingest, csv_files)
 
 
 def jobs() -> dict:
-    """Every job: the public functions of the plan modules taking (spark, base)."""
+    """Every job: public plan functions taking (spark, tables) or (spark, path) and returning a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                if list(inspect.signature(fn).parameters)[:2] == ["spark", "base"]:
+                params = list(inspect.signature(fn).parameters)
+                returns = inspect.signature(fn).return_annotation
+                if params[:2] in (["spark", "base"], ["spark", "path"]) and returns in ("DataFrame", DataFrame):
                     found[name] = fn
     return found
 
