@@ -79,7 +79,9 @@ def index_categories(
     model = StringIndexerModel.from_arrays_of_labels(
         [labels[c] for c in cols], inputCols=list(cols), outputCols=list(cols.values())
     )
-    return model, model.transform(df)
+    indexed = model.transform(df)
+    # Plain double columns: the indexer's attribute metadata cannot be written to Parquet.
+    return model, indexed.withColumns({c: F.col(c).alias(c, metadata={}) for c in cols.values()})
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:

@@ -42,11 +42,7 @@ def indexed_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _indexed(rows: DataFrame) -> DataFrame:
-    _, indexed = feat.index_categories(rows, CATEGORIES)
-    return indexed.select(
-        *[c for c in indexed.columns if c not in CATEGORIES.values()],
-        *[F.col(c).alias(c, metadata={}) for c in CATEGORIES.values()],
-    )
+    return feat.index_categories(rows, CATEGORIES)[1]
 
 
 def vectorize(rows: DataFrame) -> DataFrame:
