@@ -68,8 +68,8 @@ def index_categories(
     """Replace categories by their dictionary index; ``cols`` maps input to output columns.
 
     Returns the fitted MLlib model (reusable on other rows, such as new test
-    rows) and the indexed rows. A category missing from the dictionary raises,
-    as MLlib's default does.
+    rows) and the indexed rows, whose index columns are plain doubles. A
+    category missing from the dictionary raises, as MLlib's default does.
     """
     if dictionary is None:
         dictionary = category_dictionary(df, list(cols))
