@@ -347,3 +347,10 @@ def test_command_line_scores_a_csv_file(spark, scratch):
     main(["score_csv", path, f"{scratch}/scored"])
     scored = spark.read.parquet(f"{scratch}/scored")
     assert scored.columns == ["record_id", "year", "death_rate", "sex_index", "race_index", "label", "prediction"]
+
+
+def test_cell_table_bucket_count_grows_with_size():
+    assert cells.bucket_count(0) == 8
+    assert cells.bucket_count(500_000) == 8
+    assert cells.bucket_count(40_000_000) == 32
+    assert cells.bucket_count(10**12) == 4096

@@ -68,35 +68,53 @@ def current_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+# Target size of one bucket of the cell table, and the bounds of the bucket count.
+CELLS_PER_BUCKET = 2_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 4096
+
+
 def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in CELL]), F.lit(buckets)).cast("int")
 
 
+def bucket_count(cells: int, per_bucket: int = CELLS_PER_BUCKET) -> int:
+    """Buckets for a new cell table: a power of two giving about ``per_bucket`` cells each."""
+    wanted = max(1, -(-cells // per_bucket))
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (wanted - 1).bit_length()))
+
+
 def upsert(
-    spark: SparkSession, table_path: str, new_writes: DataFrame, buckets: int = 64
+    spark: SparkSession, table_path: str, new_writes: DataFrame, buckets: int | None = None
 ) -> None:
     """Merge new writes into the cell table stored at ``table_path``, in place.
 
     The new writes are first folded per cell (a partial aggregate, so a hot
     cell costs nothing extra) and stored in the shared folder. The table is
-    partitioned by a hash bucket of the cell; only the buckets the new cells
-    touch are read, merged and replaced (dynamic partition overwrite), and the
-    merged buckets are stored before the overwrite, so the write never reads
-    the files it replaces. The write is rebalanced by bucket, so each bucket
-    gets few files and adaptive execution splits an oversized bucket.
+    partitioned by a hash bucket of the cell. Its bucket count is chosen when
+    the table is created (from its size, unless ``buckets`` is given) and kept
+    in a ``buckets`` column. Only the buckets the new cells touch are read,
+    merged and replaced (dynamic partition overwrite); the merged buckets are
+    stored before the overwrite, so the write never reads the files it
+    replaces. The write is rebalanced by bucket, so each bucket gets few files
+    and adaptive execution splits an oversized bucket.
     """
-    fresh = stored(merge(new_writes).withColumn("bucket", _bucket(buckets)), "cell_writes")
+    fresh = stored(merge(new_writes), "cell_writes")
     try:
         existing = spark.read.parquet(table_path)
     except AnalysisException:
         existing = None
     if existing is None:
-        result = fresh
+        count = buckets or bucket_count(fresh.count())
+        result = fresh.withColumns({"bucket": _bucket(count), "buckets": F.lit(count)})
     else:
+        count = existing.select("buckets").first()[0]
+        fresh = fresh.withColumns({"bucket": _bucket(count), "buckets": F.lit(count)})
         touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
         old = existing.filter(F.col("bucket").isin(touched)).select(*fresh.columns)
-        merged = merge(old.unionByName(fresh).drop("bucket"))
-        result = stored(merged.withColumn("bucket", _bucket(buckets)), "cell_merge")
+        merged = merge(old.unionByName(fresh).drop("bucket", "buckets"))
+        result = stored(
+            merged.withColumns({"bucket": _bucket(count), "buckets": F.lit(count)}), "cell_merge"
+        )
     (
         result.hint("rebalance", "bucket")
         .write.mode("overwrite")

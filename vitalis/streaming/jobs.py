@@ -161,7 +161,7 @@ def start_cell_upsert(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Merge arriving records and corrections into the cell table at ``table``.
 
