@@ -48,7 +48,7 @@ def test_grouped_query_reads_only_needed_columns(spark):
 
 
 def test_global_cutoffs_are_one_subquery(spark):
-    text = plan_text(profiling.low_outliers(spark, data_dir("sf0.001")), executed=True)
+    text = plan_text(profiling.outliers_by_year(spark, data_dir("sf0.001")), executed=True)
     final = text.split("== Initial Plan ==")[0]
     computed = set(re.findall(r"(?<!ReusedSubquery )Subquery (subquery#\d+)", final))
     assert len(computed) == 1

@@ -229,16 +229,22 @@ def _low_outliers(spark: SparkSession, base: str) -> DataFrame:
     return outliers.sigma_outliers(clean_rows(spark, base), LOW_SIDES, k=2.0)
 
 
+def _in_year_order(picked: DataFrame, name: str) -> DataFrame:
+    # A global sort samples its input to choose ranges; storing the few picked
+    # rows first keeps that sampling from scanning and parsing the raw table again.
+    return sort_by_keys(stored(picked.select(*OUTLIER_COLUMNS), name), ["year"])
+
+
 def low_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Clean rows two deviations below the global mean in either measure, in year order."""
-    return sort_by_keys(_low_outliers(spark, base).select(*OUTLIER_COLUMNS), ["year"])
+    return _in_year_order(_low_outliers(spark, base), "low_outliers")
 
 
 def high_rate_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Clean rows with unusually low life expectancy or unusually high death rate, in year order."""
     sides = {"life_expectancy": "low", "death_rate": "high"}
     picked = outliers.sigma_outliers(clean_rows(spark, base), sides, k=2.0)
-    return sort_by_keys(picked.select(*OUTLIER_COLUMNS), ["year"])
+    return _in_year_order(picked, "high_rate_outliers")
 
 
 def outlier_describe(spark: SparkSession, base: str) -> DataFrame:
