@@ -170,3 +170,20 @@ def test_kept_model_scores_like_the_fitted_one(spark, scratch):
     a = sorted(r["prediction"] for r in reg.predict(model, test).select("prediction").collect())
     b = sorted(r["prediction"] for r in reg.predict(loaded, test).select("prediction").collect())
     assert a == b
+
+
+def test_scores_are_close_to_the_converged_model(spark):
+    from vitalis.operators import regression as reg
+
+    rows = R.stored_rows(spark, data_dir("sf0.01"))
+    train, test = rows.filter(F.col("is_train")), rows.filter(~F.col("is_train"))
+    fast = reg.predict(R._fit(train), test, "fast").select("record_id", "fast").dropDuplicates(["record_id"])
+    exact = R._fit(train, max_iter=R.CONVERGED_MAX_ITER, tol=R.CONVERGED_TOL)
+    slow = reg.predict(exact, test, "slow").select("record_id", "slow").dropDuplicates(["record_id"])
+    worst = fast.join(slow, "record_id").agg(
+        F.max(F.abs(F.col("fast") - F.col("slow")) / F.abs(F.col("slow")))
+    ).first()[0]
+    assert worst < 0.02
+    m_fast, m_slow = reg.training_metrics(R._fit(train), train).first(), reg.training_metrics(exact, train).first()
+    for k in ("rmse", "mse", "r2"):
+        assert abs(m_fast[k] - m_slow[k]) <= 0.05 * abs(m_slow[k])
