@@ -14,20 +14,6 @@ from pyspark.sql import functions as F
 
 from vitalis.functions import is_number, narrow_float, read_float, round_decimal, to_float, to_int
 
-# Columns of the cleaned vital records table, in order.
-CLEAN_COLUMNS = [
-    "record_id",
-    "file_id",
-    "area_code",
-    "year",
-    "race",
-    "sex",
-    "life_expectancy",
-    "death_rate",
-    "received_at",
-]
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns; names not present are ignored."""
     return df.withColumnsRenamed(dict(mapping))
