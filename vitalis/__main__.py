@@ -29,9 +29,10 @@ def jobs() -> dict:
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                params = list(inspect.signature(fn).parameters)
-                returns = inspect.signature(fn).return_annotation
-                if params[:2] in (["spark", "base"], ["spark", "path"]) and returns in ("DataFrame", DataFrame):
+                signature = inspect.signature(fn)
+                params = list(signature.parameters)[:2]
+                takes_input = params in (["spark", "base"], ["spark", "path"])
+                if takes_input and signature.return_annotation in ("DataFrame", DataFrame):
                     found[name] = fn
     return found
 

@@ -89,7 +89,9 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features")
     return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
 
 
-def normalize_rows(df: DataFrame, col: str = "features", out: str = "norm_features", p: float = 2.0) -> DataFrame:
+def normalize_rows(
+    df: DataFrame, col: str = "features", out: str = "norm_features", p: float = 2.0
+) -> DataFrame:
     """Divide each row's vector by its own p-norm; a zero vector stays zero."""
     return Normalizer(inputCol=col, outputCol=out, p=p).transform(df)
 

@@ -2,8 +2,9 @@
 
 Cut-offs over the whole table are one scalar subquery: Spark runs the one-row
 aggregate (all measures at once) before the main query and feeds the values
-into the filter, so no row is joined or broadcast and the plan stays lazy. Per-group cut-offs are an aggregate joined back through the
-size-checked lookup join. Shares divide by a total that is also a scalar
+into the filter, so no row is joined or broadcast and the plan stays lazy.
+Per-group cut-offs are an aggregate joined back through the size-checked
+lookup join. Shares divide by a total that is also a scalar
 subquery, never by an unpartitioned window.
 """
 

@@ -34,10 +34,12 @@ def read_vital_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = csv_scan(spark, path)
     fields = []
     for header, name in REPORTED_FIELDS.items():
-        fields.append((F.col(f"`{header}`") if header in raw.columns else F.lit(None).cast("string")).alias(name))
+        value = F.col(f"`{header}`") if header in raw.columns else F.lit(None).cast("string")
+        fields.append(value.alias(name))
     text = raw.select(*fields)
+    names = list(REPORTED_FIELDS.values())
     return text.select(
-        F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in REPORTED_FIELDS.values()]).alias("record_id"),
+        F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in names]).alias("record_id"),
         F.lit(None).cast("bigint").alias("file_id"),
         F.lit(None).cast("string").alias("area_code"),
         *REPORTED_FIELDS.values(),

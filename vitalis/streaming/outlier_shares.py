@@ -84,11 +84,12 @@ def _cutoff(bands: DataFrame, short: str, k: float) -> Column:
     n, mean, m2 = F.col(f"n_{short}"), F.col(f"mean_{short}"), F.col(f"m2_{short}")
     present = bands.filter(n > 0)
     total = present.agg(
-        F.struct(F.sum(n).alias("n"), F.try_divide(F.sum(n * mean), F.sum(n)).alias("mean")).alias("t")
-    ).scalar()
-    spread = present.agg(
-        F.sum(F.coalesce(m2, F.lit(0.0)) + n * (mean - total.getField("mean")) * (mean - total.getField("mean")))
+        F.struct(
+            F.sum(n).alias("n"), F.try_divide(F.sum(n * mean), F.sum(n)).alias("mean")
+        ).alias("t")
     ).scalar()
+    gap = mean - total.getField("mean")
+    spread = present.agg(F.sum(F.coalesce(m2, F.lit(0.0)) + n * gap * gap)).scalar()
     sd = F.sqrt(F.try_divide(spread, total.getField("n") - F.lit(1)))
     return F.when(total.getField("n") > 1, total.getField("mean") - F.lit(k) * sd)
 
