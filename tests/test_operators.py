@@ -354,3 +354,15 @@ def test_cell_table_bucket_count_grows_with_size():
     assert cells.bucket_count(500_000) == 8
     assert cells.bucket_count(40_000_000) == 32
     assert cells.bucket_count(10**12) == 4096
+
+
+def test_delimited_lines_with_a_header_wider_than_the_first_pass(spark):
+    # A header made up for the test: 80 columns, the wanted ones beyond the 64th.
+    names = [f"c{i}" for i in range(80)]
+    names[70], names[75], names[78] = "Year", "Race", '"Average Life Expectancy (Years)"'
+    values = [str(i) for i in range(80)]
+    values[70], values[75], values[78] = "2001", "R1", "71.5"
+    lines = [(1, 1, ",".join(names)), (1, 2, ",".join(values))]
+    df = spark.createDataFrame(lines, "file_id long, line_no int, line string")
+    row = parse_delimited_lines(df).first()
+    assert (row["year"], row["race"], row["life_expectancy"], row["sex"]) == ("2001", "R1", "71.5", None)
