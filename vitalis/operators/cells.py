@@ -74,7 +74,9 @@ MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 
 
 def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in CELL]), F.lit(buckets)).cast("int")
+    # Area and year only: a delivery covers one area and a run of years, so its
+    # cells land in few buckets and an upsert rewrites few of them.
+    return F.pmod(F.xxhash64(F.col("area_code"), F.col("year")), F.lit(buckets)).cast("int")
 
 
 def bucket_count(cells: int, per_bucket: int = CELLS_PER_BUCKET) -> int:
@@ -90,7 +92,7 @@ def upsert(
 
     The new writes are first folded per cell (a partial aggregate, so a hot
     cell costs nothing extra) and stored in the shared folder. The table is
-    partitioned by a hash bucket of the cell. Its bucket count is chosen when
+    partitioned by a hash bucket of the cell's area and year. Its bucket count is chosen when
     the table is created (from its size, unless ``buckets`` is given) and kept
     in a ``buckets`` column. Only the buckets the new cells touch are read,
     merged and replaced (dynamic partition overwrite); the merged buckets are
