@@ -92,9 +92,9 @@ def upsert(
 
     The new writes are first folded per cell (a partial aggregate, so a hot
     cell costs nothing extra) and stored in the shared folder. The table is
-    partitioned by a hash bucket of the cell's area and year. Its bucket count is chosen when
-    the table is created (from its size, unless ``buckets`` is given) and kept
-    in a ``buckets`` column. Only the buckets the new cells touch are read,
+    partitioned by a hash bucket of the cell's area and year. Its bucket count
+    is chosen when the table is created (from its size, unless ``buckets`` is
+    given) and kept in a ``buckets`` column. Only the buckets the new cells touch are read,
     merged and replaced (dynamic partition overwrite); the merged buckets are
     stored before the overwrite, so the write never reads the files it
     replaces. The write is rebalanced by bucket, so each bucket gets few files
