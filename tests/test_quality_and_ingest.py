@@ -21,6 +21,7 @@ CASES = {
     "submission_reconciliation": (Q.submission_reconciliation, QS.SUBMISSION_RECONCILIATION_SQL),
     "late_arrivals": (Q.late_arrivals, QS.LATE_ARRIVALS_SQL),
     "revision_drift": (Q.revision_drift, QS.REVISION_DRIFT_SQL),
+    "area_coverage": (Q.area_coverage, QS.AREA_COVERAGE_SQL),
     "clean_records": (I.clean_records, IS.CLEAN_RECORDS_SQL),
     "record_validation": (I.record_validation, IS.RECORD_VALIDATION_SQL),
     "csv_file_ingest": (I.csv_file_ingest, IS.CSV_FILE_INGEST_SQL),

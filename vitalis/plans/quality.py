@@ -178,3 +178,30 @@ def revision_drift(spark: SparkSession, base: str) -> DataFrame:
         F.max(life_change).alias("max_abs_life_change"),
         F.avg(rate_change).alias("mean_abs_rate_change"),
     )
+
+
+def area_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Which years each area's clean records cover, against the registry's first reporting year.
+
+    Per area code found in the records: the first and last year with a clean
+    record, the number of distinct such years, the registry's first_year
+    (NULL for an unregistered code), and whether the records start in that
+    year. Records without a usable year are not counted. The records are
+    reduced per area before they meet the registry, one row per area each side.
+    """
+    clean = clean_vital_records(vital_records(spark, base)).filter(F.col("year").isNotNull())
+    per_area = clean.groupBy("area_code").agg(
+        F.min("year").alias("first_reported"),
+        F.max("year").alias("last_reported"),
+        F.count_distinct("year").alias("years_reported"),
+    )
+    registry = areas(spark, base).select("area_code", "first_year")
+    joined = per_area.join(registry, "area_code", "left")
+    return joined.select(
+        "area_code",
+        "first_year",
+        "first_reported",
+        "last_reported",
+        "years_reported",
+        (F.col("first_reported") == F.col("first_year")).alias("starts_as_registered"),
+    )

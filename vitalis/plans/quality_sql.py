@@ -91,3 +91,13 @@ SELECT area_code, year, count(*) AS cells,
        avg(abs(latest_rate - first_rate)) AS mean_abs_rate_change
 FROM cells WHERE firsts > 0 AND latest > 1
 GROUP BY area_code, year"""
+
+AREA_COVERAGE_SQL = f"""WITH {CLEAN_RECORDS_CTE},
+p AS (
+  SELECT area_code, min(year) AS first_reported, max(year) AS last_reported,
+         count(DISTINCT year) AS years_reported
+  FROM clean WHERE year IS NOT NULL GROUP BY area_code
+)
+SELECT p.area_code, a.first_year, p.first_reported, p.last_reported, p.years_reported,
+       p.first_reported = a.first_year AS starts_as_registered
+FROM p LEFT JOIN areas a ON a.area_code = p.area_code"""
