@@ -75,3 +75,26 @@ def test_cutoffs_and_shares_match(spark, report):
         & (F.col("statistic") == "count")
     ).first()
     assert overall["value"] == float(n_outliers)
+
+
+def test_job_writes_listing_and_charts_equal_to_the_queries(spark, caplog):
+    import logging
+    import re
+
+    base = data_dir("odd")
+    with caplog.at_level(logging.INFO, logger="vitalis.plans.profiling"):
+        P.profiling_job(spark, base)
+    root = re.search(r"profiling run written to (\S+)", caplog.text).group(1)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda t: [(x is None, str(x)) for x in t])
+
+    assert rows(spark.read.parquet(f"{root}/low_outliers")) == rows(P.low_outliers(spark, base))
+    for name, query in (("yearly_line_series", P.yearly_line_series),
+                        ("life_bar_matrix", P.life_bar_matrix), ("rate_bar_matrix", P.rate_bar_matrix)):
+        got, want = rows(spark.read.parquet(f"{root}/{name}")), rows(query(spark, base))
+        assert len(got) == len(want)
+        for g, w in zip(got, want):
+            assert g[0] == w[0]
+            for a, b in zip(g[1:], w[1:]):
+                assert (a is None and b is None) or abs(a - b) <= 1e-4 * abs(b)

@@ -9,6 +9,8 @@ NULL category is a group of its own.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from vitalis.plans.ingest import write_clean_records
 from vitalis.session import new_output_path, stored
 from vitalis.sources.tables import vital_records
 
+log = logging.getLogger(__name__)
+
 # Short names of the two measures, used in cut-off and summary column names.
 MEASURES = {"life_expectancy": "life", "death_rate": "rate"}
 # Sex values charted as bar series, and their column names.
@@ -400,11 +404,65 @@ def profiling_report(
     )
 
 
+def charts_from_report(report: DataFrame) -> dict[str, DataFrame]:
+    """The chart tables, read off a stored profiling report (no pass over the rows).
+
+    ``yearly_line_series``: (series, x, y) points of the two trend lines;
+    ``life_bar_matrix`` and ``rate_bar_matrix``: mean per race (rows) and sex
+    (columns). Means are rounded to 32-bit floats, as the chart queries give them.
+    """
+    means = report.filter((F.col("section") == "statistics") & (F.col("statistic") == "mean"))
+    yearly = means.filter(F.col("grouping") == "year").select(
+        F.col("measure").alias("series"),
+        F.col("year").alias("x"),
+        F.col("value").cast("float").alias("y"),
+    )
+    pairs = means.filter(F.col("grouping") == "race_sex")
+
+    def bar(measure: str) -> DataFrame:
+        cells = pairs.filter(F.col("measure") == measure)
+        return cells.groupBy("race").agg(
+            *[
+                F.max(F.when(F.col("sex") == F.lit(value), F.col("value"))).cast("float").alias(name)
+                for value, name in SEX_SERIES.items()
+            ]
+        )
+
+    return {
+        "yearly_line_series": yearly,
+        "life_bar_matrix": bar("life_expectancy"),
+        "rate_bar_matrix": bar("death_rate"),
+    }
+
+
 def profiling_job(spark: SparkSession, base: str) -> DataFrame:
-    """The whole profiling run: write the cleaned table once, then profile it into one report."""
-    target = new_output_path(spark, "profiling_clean")
-    counts = write_clean_records(vital_records(spark, base), target)
-    return profiling_report(spark, spark.read.parquet(target), counts)
+    """The whole profiling run; writes its tables to one new folder and returns the report.
+
+    The cleaned table is written once (row counts observed on the way), the
+    report is computed from it and stored, the chart tables are read off the
+    report, and the low-outlier rows are picked from the cleaned table with
+    the report's cut-offs. The raw records are read once; everything else
+    reads compact stored data.
+    """
+    root = new_output_path(spark, "profiling_run")
+    counts = write_clean_records(vital_records(spark, base), f"{root}/clean_records")
+    clean = spark.read.parquet(f"{root}/clean_records")
+    profiling_report(spark, clean, counts).write.parquet(f"{root}/report")
+    report = spark.read.parquet(f"{root}/report")
+    for name, table in charts_from_report(report).items():
+        table.write.parquet(f"{root}/{name}")
+    cut = {
+        m: report.filter((F.col("section") == "cutoffs") & (F.col("measure") == m))
+        .select("value")
+        .scalar()
+        for m in LOW_SIDES
+    }
+    hit = F.lit(False)
+    for m in LOW_SIDES:
+        hit = hit | F.coalesce(F.col(m) < cut[m], F.lit(False))
+    clean.filter(hit).select(*OUTLIER_COLUMNS).write.parquet(f"{root}/low_outliers")
+    log.info("profiling run written to %s (counts %s)", root, counts)
+    return report
 
 
 def cleaned_category_means(spark: SparkSession, base: str) -> DataFrame:
