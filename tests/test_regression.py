@@ -187,3 +187,22 @@ def test_scores_are_close_to_the_converged_model(spark):
     m_fast, m_slow = reg.training_metrics(R._fit(train), train).first(), reg.training_metrics(exact, train).first()
     for k in ("rmse", "mse", "r2"):
         assert abs(m_fast[k] - m_slow[k]) <= 0.05 * abs(m_slow[k])
+
+
+def test_regression_job_writes_its_reports(spark, caplog):
+    import logging
+    import re
+
+    from pyspark.ml.regression import LinearRegressionModel
+
+    with caplog.at_level(logging.INFO, logger="vitalis.plans.regression"):
+        R.regression_job(spark, data_dir("odd"))
+    root = re.search(r"regression run written to (\S+)", caplog.text).group(1)
+    counts = spark.read.parquet(f"{root}/counts").first()
+    assert counts["total_rows"] == counts["train_rows"] + counts["test_rows"]
+    terms = [r["term"] for r in spark.read.parquet(f"{root}/coefficients").collect()]
+    assert sorted(terms) == sorted(R.FEATURES + ["intercept"])
+    history = spark.read.parquet(f"{root}/objective_history").collect()
+    assert len(history) == history[0]["total_iterations"] + 1
+    assert spark.read.parquet(f"{root}/training_metrics").count() == 1
+    assert LinearRegressionModel.load(f"{root}/model").numFeatures == 4

@@ -194,21 +194,32 @@ def regression_pipeline(
     )
 
 
+def write_run(run: RegressionRun, root: str) -> None:
+    """Write a run's reports and model under ``root``: counts, coefficients, history, metrics, model."""
+    run.counts.write.parquet(f"{root}/counts")
+    run.coefficients.write.parquet(f"{root}/coefficients")
+    run.history.write.parquet(f"{root}/objective_history")
+    run.metrics.write.parquet(f"{root}/training_metrics")
+    reg.save_model(run.model, f"{root}/model")
+
+
 def regression_job(spark: SparkSession, base: str) -> DataFrame:
-    """The whole regression run; logs counts, model and training metrics, returns scored test rows."""
+    """The whole regression run; writes its reports and model, logs them, returns scored test rows."""
     rows = feat.regression_rows(vital_records(spark, base))
     run = regression_pipeline(
         spark, rows, ["year", "death_rate"], list(CATEGORIES), "label", "record_id"
     )
-    counts = run.counts.first()
+    root = new_output_path(spark, "regression_run")
+    write_run(run, root)
+    counts = spark.read.parquet(f"{root}/counts").first()
     log.info(
         "rows %s, training %s, test %s", counts["total_rows"], counts["train_rows"], counts["test_rows"]
     )
-    log.info("coefficients %s", [tuple(r) for r in run.coefficients.collect()])
+    log.info("coefficients %s", [tuple(r) for r in spark.read.parquet(f"{root}/coefficients").collect()])
     log.info("iterations %s", run.model.summary.totalIterations)
     log.info("objective history %s", list(run.model.summary.objectiveHistory))
-    log.info("training metrics %s", run.metrics.first().asDict())
-    log.info("model kept at %s", reg.save_model(run.model, new_output_path(spark, "elastic_net_model")))
+    log.info("training metrics %s", spark.read.parquet(f"{root}/training_metrics").first().asDict())
+    log.info("regression run written to %s", root)
     return run.predictions
 
 
