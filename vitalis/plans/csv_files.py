@@ -29,7 +29,11 @@ def read_vital_csv(spark: SparkSession, path: str) -> DataFrame:
 
     A header name a file lacks gives NULL. ``record_id`` is a hash of the
     fields, so identical lines share an id (and a side of the keyed split);
-    file, area and arrival columns are NULL.
+    file, area and arrival columns are NULL. Spark's CSV reader takes the
+    column names from one header and reads every file by position, so all
+    files under ``path`` must share one column layout; files whose layouts
+    differ belong in a lines table read with
+    :func:`vitalis.sources.csv_text.parse_delimited_lines`.
     """
     raw = csv_scan(spark, path)
     fields = []
