@@ -29,3 +29,42 @@ def test_running_counts_on_a_processing_time_trigger(spark, scratch):
         assert (later["total_rows"], later["clean_rows"], later["dropped_rows"]) == (7, 4, 3)
     finally:
         query.stop()
+
+
+def test_cell_upsert_ignores_late_older_writes(spark, scratch):
+    import datetime as dt
+
+    from vitalis.operators import cells
+    from vitalis.sources.tables import CORRECTIONS_SCHEMA
+    from vitalis.streaming.sources import correction_stream
+
+    rec_landing, cor_landing = f"{scratch}/records", f"{scratch}/corrections"
+    table, ckpt = f"{scratch}/cells", f"{scratch}/ckpt"
+    # Writes made up for the test: one cell, a record, then an old and a new correction.
+    spark.createDataFrame(
+        [(1, 1, "A", "2000", "R", "F", "72.0", "900.0", dt.datetime(2022, 1, 1))], VITAL_RECORDS_SCHEMA
+    ).write.parquet(rec_landing)
+    empty = spark.createDataFrame([], CORRECTIONS_SCHEMA)
+    empty.write.parquet(cor_landing)
+
+    def run():
+        jobs.start_cell_upsert(
+            record_stream(spark, rec_landing), correction_stream(spark, cor_landing), table, ckpt
+        ).awaitTermination()
+
+    run()
+    assert [r["life_expectancy"] for r in cells.read_cells(spark, table).collect()] == [72.0]
+    spark.createDataFrame(
+        [(10, "A", 2000, "R", "F", 60.0, None, dt.datetime(2019, 1, 1), "late and older")],
+        CORRECTIONS_SCHEMA,
+    ).write.mode("append").parquet(cor_landing)
+    run()
+    row = cells.read_cells(spark, table).first()
+    assert (row["life_expectancy"], row["death_rate"]) == (72.0, 900.0)
+    spark.createDataFrame(
+        [(11, "A", 2000, "R", "F", 75.0, None, dt.datetime(2023, 1, 1), "newer")], CORRECTIONS_SCHEMA
+    ).write.mode("append").parquet(cor_landing)
+    run()
+    row = cells.read_cells(spark, table).first()
+    assert (row["life_expectancy"], row["death_rate"]) == (75.0, 900.0)
+    assert row["updated_at"] == dt.datetime(2023, 1, 1)
