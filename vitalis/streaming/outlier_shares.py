@@ -117,8 +117,10 @@ def shares(
     hit = F.coalesce(F.col("life_expectancy") < low_life, F.lit(False)) | F.coalesce(
         F.col("death_rate") < low_rate, F.lit(False)
     )
-    # At most three bands lie next to each cut-off (a band index within one band of
+    # At most three bands lie next to a cut-off (a band index within one band of
     # cut / width), so these key lists are tiny and prune the stored partitions.
+    # Only a missing cut-off (fewer than two values) makes every band near, and
+    # bands are bounded by the range of the values, never by the rows.
     life_keys = [r[0] for r in bands.filter(near_life).select("life_band").distinct().collect()]
     rate_keys = [
         r[0]
