@@ -38,8 +38,8 @@ def _direct(records):
     return {r["race"]: (r["count"], r["percent"]) for r in outliers.pie_slices(low, ["race"]).collect()}
 
 
-@pytest.mark.parametrize("with_nan", [False, True])
-def test_band_shares_equal_direct(spark, scratch, with_nan):
+@pytest.mark.parametrize("odd_values", ["none", "nan", "extreme"])
+def test_band_shares_equal_direct(spark, scratch, odd_values):
     # Values made up for the test: a bulk, a low tail, edge values, missing rates and a NULL race.
     rng = random.Random(3)
     values = []
@@ -51,7 +51,9 @@ def test_band_shares_equal_direct(spark, scratch, with_nan):
     values += [("A", f"{50 + i / 10:.1f}", "900.0") for i in range(-30, 30)]
     values += [("B", "72.0", f"{590 + i / 10:.1f}") for i in range(-100, 100)]
     values += [("C", "30.0", None), ("C", " 29.9 ", "n/a")]
-    if with_nan:
+    if odd_values == "nan":
         values += [("A", "70.0", "NaN"), ("B", "NaN", "800.0")]
+    if odd_values == "extreme":
+        values += [("A", "1e30", "800.0"), ("B", "70.0", "1e39"), ("C", "-1e39", "900.0")]
     records = _records(spark, values)
     assert _stored_shares(spark, records, scratch) == _direct(records)

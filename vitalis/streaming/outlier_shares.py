@@ -96,8 +96,10 @@ def _cutoff(bands: DataFrame, short: str, k: float) -> Column:
 
 def _position(band: Column, width: float, cut: Column) -> tuple[Column, Column]:
     """(every row of the band is below the cut-off, every row is at or above it), with a one-band margin."""
-    below = F.coalesce((band + F.lit(2)) * F.lit(width) <= cut, F.lit(False))
-    above = F.coalesce((band - F.lit(1)) * F.lit(width) >= cut, F.lit(False))
+    # In double, so the bands of extreme values (saturated at the bigint range) cannot overflow.
+    edge = band.cast("double")
+    below = F.coalesce((edge + F.lit(2.0)) * F.lit(width) <= cut, F.lit(False))
+    above = F.coalesce((edge - F.lit(1.0)) * F.lit(width) >= cut, F.lit(False))
     return below, above
 
 
