@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+
 from conftest import data_dir
 from vitalis.sources.tables import SCHEMAS, read_table
 
