@@ -16,3 +16,23 @@ def test_declared_schema_matches_the_table(spark, folder, name):
     assert [(f.name, f.dataType) for f in actual.fields] == [
         (f.name, f.dataType) for f in declared.fields
     ]
+
+
+def test_jobs_on_empty_tables(spark, scratch):
+    from vitalis.plans import ingest, profiling, quality
+
+    base = f"{scratch}/empty"
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{base}/{name}.parquet")
+    counts = profiling.row_counts(spark, base).first()
+    assert (counts["total_rows"], counts["clean_rows"], counts["dropped_rows"]) == (0, 0, 0)
+    assert tuple(profiling.yearly_mean_range(spark, base).first()) == (None, None, None, None)
+    bounds = profiling.sigma_bounds(spark, base).first()
+    assert bounds["mean_life"] is None and bounds["low_rate"] is None
+    described = {r["measure"]: r for r in profiling.describe_measures(spark, base).collect()}
+    assert described["life_expectancy"]["count"] == 0 and described["death_rate"]["mean"] is None
+    assert quality.approx_distinct_cells(spark, base).first()["cells"] == 0
+    for query in (profiling.low_outliers, profiling.outlier_share_by_race, profiling.grouped_statistics,
+                  profiling.yearly_means, quality.late_arrivals, quality.area_summary,
+                  ingest.csv_file_ingest, ingest.corrections_upsert, ingest.record_validation):
+        assert query(spark, base).count() == 0

@@ -27,6 +27,15 @@ MEASURES = ["life_expectancy", "death_rate"]
 # Write kinds in order of precedence at equal times.
 RECORD, CORRECTION = 0, 1
 
+# The stored cell table, given explicitly so that an empty table reads as empty.
+_ORDER = "struct<ts:timestamp,kind:int,id:bigint>"
+CELL_TABLE_SCHEMA = (
+    "area_code string, year int, race string, sex string, "
+    f"life_expectancy double, life_expectancy_order {_ORDER}, "
+    f"death_rate double, death_rate_order {_ORDER}, "
+    "updated_at timestamp, buckets int, bucket int"
+)
+
 
 def _order(ts: str, kind: int, id_col: str) -> F.Column:
     return F.struct(
@@ -102,14 +111,15 @@ def upsert(
     """
     fresh = stored(merge(new_writes), "cell_writes")
     try:
-        existing = spark.read.parquet(table_path)
+        existing = spark.read.schema(CELL_TABLE_SCHEMA).parquet(table_path)
+        stored_count = existing.select("buckets").first()
     except AnalysisException:
-        existing = None
-    if existing is None:
+        stored_count = None
+    if stored_count is None:
         count = buckets or bucket_count(fresh.count())
         result = fresh.withColumns({"bucket": _bucket(count), "buckets": F.lit(count)})
     else:
-        count = existing.select("buckets").first()[0]
+        count = stored_count[0]
         fresh = fresh.withColumns({"bucket": _bucket(count), "buckets": F.lit(count)})
         touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
         old = existing.filter(F.col("bucket").isin(touched)).select(*fresh.columns)
@@ -128,4 +138,4 @@ def upsert(
 
 def read_cells(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored cell table as reported."""
-    return current_cells(spark.read.parquet(table_path))
+    return current_cells(spark.read.schema(CELL_TABLE_SCHEMA).parquet(table_path))

@@ -42,4 +42,4 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_output_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
