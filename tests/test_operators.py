@@ -366,3 +366,16 @@ def test_delimited_lines_with_a_header_wider_than_the_first_pass(spark):
     df = spark.createDataFrame(lines, "file_id long, line_no int, line string")
     row = parse_delimited_lines(df).first()
     assert (row["year"], row["race"], row["life_expectancy"], row["sex"]) == ("2001", "R1", "71.5", None)
+
+
+def test_lookup_join_size_check_by_bytes(spark):
+    from vitalis.operators.joins import row_width
+
+    small = spark.createDataFrame([(1, None)], "file_id bigint, received_at timestamp")
+    assert row_width(small) == 24
+    large = spark.range(0, 300).select((F.col("id") % 3).alias("k"), "id")
+    lookup = spark.createDataFrame([(0, "a"), (1, "b")], "k bigint, v string")
+    broadcast = lookup_join(large, lookup, ["k"], "left")
+    salted = lookup_join(large, lookup, ["k"], "left", max_broadcast_bytes=1, hot_share=0.1, salt_buckets=4)
+    assert sorted(broadcast.collect()) == sorted(salted.select(*broadcast.columns).collect())
+    assert "__salt" not in broadcast._jdf.queryExecution().analyzed().toString()
