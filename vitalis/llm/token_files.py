@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from tokenizers import Tokenizer
 
 from vitalis.session import new_output_path
 
-#: Pieces of text whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Pieces, and words, whose ids a worker remembers before it starts afresh.
+REMEMBERED = 600_000
 
 _CODES = np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3
 #: For each control byte, which of the four bytes of each of its four ranks are stored.
@@ -52,20 +53,39 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks.reshape(-1).view("<u4")
 
 
+class _Letters(dict):
+    """How the tokenizer spells a letter inside a word, or None if the letter is no plain part of one."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def __missing__(self, letter: str) -> str | None:
+        words = self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str("a" + letter))
+        self[letter] = words[0][0][1:] if len(words) == 1 else None
+        return self[letter]
+
+
 class _Pieces(dict):
     """Ids of pieces of text between white space, encoded when first asked for.
 
     The tokenizer drops white space and never merges across it, so a text's ids
-    are those of its pieces one after another.
+    are those of its pieces one after another. Most pieces are one word and
+    closing marks, which are encoded apart.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        self._letters = _Letters(tokenizer)
         self._words: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        normal = self._tokenizer.normalizer.normalize_str(piece) if self._tokenizer.normalizer else piece
-        ids = b"".join(self._word(word) for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        word = piece.rstrip(".,;:!?|")
+        spelled = [self._letters[c] for c in word] if word.isalpha() and is_normalized("NFC", word) else [None]
+        if None not in spelled:
+            ids = self._word("".join(spelled)) + (self[piece[len(word) :]] if len(word) < len(piece) else b"")
+        else:
+            normal = self._tokenizer.normalizer.normalize_str(piece)
+            ids = b"".join(self._word(word) for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
         self[piece] = ids
         return ids
 
@@ -77,9 +97,9 @@ class _Pieces(dict):
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        if len(self) + len(self._words) > REMEMBERED:
-            self.clear()
-            self._words.clear()
+        for known in (self, self._words):
+            if len(known) > REMEMBERED:
+                known.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, re.findall(r"[^\t-\r ]+", text))), dtype="<u4")
 
 
@@ -191,12 +211,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 stored = zip(*(batch.column(c).to_pylist() for c in ("control", "data", "n_tokens")))
                 rows = [tokens.value[unpack(*row)] for row in stored]
                 columns = [batch.column(c) for c in ("part", "id", "start", "n_tokens")]
-                ids = pa.array(rows, pa.list_(pa.int64()))
+                ends = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+                ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows).view(np.int32)))
                 sums = pa.array([zlib.crc32(row.tobytes()) for row in rows], pa.int64())
                 yield pa.RecordBatch.from_arrays([*columns, ids, sums], names=schema.names)
 
     fields = [field for field in written.schema if field.name in ("part", "id", "start", "n_tokens")]
-    schema = T.StructType([*fields, T.StructField("ids", T.ArrayType(T.LongType())), T.StructField("ids_crc32", T.LongType())])
+    schema = T.StructType([*fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("ids_crc32", T.LongType())])
     sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("size"))  # one row per file
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
