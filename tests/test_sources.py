@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_rows import data_dir
+from vitalis.functions import is_number
+from vitalis.sources.csv_text import csv_scan, parse_delimited_lines
 from vitalis.sources.tables import SCHEMAS, read_table
 
 
@@ -36,3 +38,30 @@ def test_jobs_on_empty_tables(spark, scratch):
                   profiling.yearly_means, quality.late_arrivals, quality.area_summary,
                   ingest.csv_file_ingest, ingest.corrections_upsert, ingest.record_validation):
         assert query(spark, base).count() == 0
+
+
+def test_backslashes_in_delimited_lines_are_text(spark):
+    lines = spark.createDataFrame(
+        [
+            (1, 1, "Year,Race,Sex,Age-adjusted Death Rate"),
+            (1, 2, '2000,"ends\\",R1,F'),
+            (1, 3, '2001,"R\\\\1",F,7.5'),
+        ],
+        "file_id long, line_no int, line string",
+    )
+    rows = parse_delimited_lines(lines).orderBy("line_no").select("year", "race", "sex", "death_rate").collect()
+    assert [tuple(r) for r in rows] == [("2000", "ends\\", "R1", "F"), ("2001", "R\\\\1", "F", "7.5")]
+
+
+def test_csv_files_with_different_headers_are_refused(spark, scratch):
+    for name, text in (("a.csv", "Year,Sex\n2000,F\n"), ("b.csv", "Sex,Year\nM,2001\n")):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(text)
+    with pytest.raises(Exception, match="header"):
+        csv_scan(spark, scratch).collect()
+
+
+def test_a_line_separator_after_a_number_is_no_number(spark):
+    texts = [("78",), ("78\u0085",), ("78\u2028",)]
+    rows = spark.createDataFrame(texts, "text string").select(is_number("text")).collect()
+    assert [r[0] for r in rows] == [True, False, False]

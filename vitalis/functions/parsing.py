@@ -15,14 +15,16 @@ from pyspark.sql.types import DecimalType
 # White space removed from both ends of a field before it is read.
 WHITESPACE = " \t\n\r\f\u000b"
 
+# The patterns end in \z, as $ would also match before a final line separator.
+
 # A decimal literal such as 78, 78.4, .5 or -1.5e2, or the text NaN.
-DECIMAL_LITERAL = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)$"
+DECIMAL_LITERAL = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
 
 # A decimal literal only (NaN excluded).
-FINITE_LITERAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+FINITE_LITERAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # A whole number: an optional sign, then digits.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
