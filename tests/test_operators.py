@@ -135,10 +135,10 @@ def test_lookup_join_salted_path_matches_plain_join(spark):
         F.col("id"),
     )
     small = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i) for i in range(0, 50, 2)], "key string, v int")
-    got = lookup_join(large, small, ["key"], "left", max_broadcast_rows=0, salt_buckets=8, hot_share=0.1)
+    got = lookup_join(large, small, ["key"], "left", max_broadcast_rows=0, hot_rows=2)
     want = large.join(small, "key", "left")
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
-    inner = lookup_join(large, small, ["key"], "inner", max_broadcast_rows=0, salt_buckets=8, hot_share=0.1)
+    inner = lookup_join(large, small, ["key"], "inner", max_broadcast_rows=0, hot_rows=2)
     assert inner.count() == large.join(small, "key").count()
 
 
@@ -307,7 +307,7 @@ def test_csv_scan_edge_rows(spark, scratch):
 
 
 def test_command_line_runs_a_job(spark, scratch):
-    from conftest import data_dir
+    from table_rows import data_dir
     from vitalis.__main__ import jobs, main
 
     assert {"yearly_means", "regression_job", "corrections_upsert"} <= set(jobs())
@@ -376,6 +376,6 @@ def test_lookup_join_size_check_by_bytes(spark):
     large = spark.range(0, 300).select((F.col("id") % 3).alias("k"), "id")
     lookup = spark.createDataFrame([(0, "a"), (1, "b")], "k bigint, v string")
     broadcast = lookup_join(large, lookup, ["k"], "left")
-    salted = lookup_join(large, lookup, ["k"], "left", max_broadcast_bytes=1, hot_share=0.1, salt_buckets=4)
+    salted = lookup_join(large, lookup, ["k"], "left", max_broadcast_bytes=1, hot_rows=3)
     assert sorted(broadcast.collect()) == sorted(salted.select(*broadcast.columns).collect())
     assert "__salt" not in broadcast._jdf.queryExecution().analyzed().toString()

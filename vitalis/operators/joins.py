@@ -3,17 +3,12 @@
 A lookup table (file header positions, unregistered areas, per-group
 statistics) has one row per key, but it grows with the data, so it is
 broadcast only after its size has been checked (row count times estimated row
-width). Above the limit the join shuffles; one key may then hold a large share
-of the fact rows (a busy area, a huge file, the ``All Groups`` population), so
-keys above a share of the fact rows are salted: their fact rows are spread
-over ``salt_buckets`` partitions and their single lookup row is copied once
-per bucket. The hot-key list itself is bounded by construction: at most
-``1 / hot_share`` keys can each hold ``hot_share`` of the rows, so
-broadcasting it is safe.
-
-The salt is a row's position in its input partition, so identical copies of a
-row are spread too; a retried task re-reads the same input split in the same
-order and assigns the same salts.
+width). Above the limit the join shuffles; one key may then hold very many fact
+rows (a busy area, a huge file, the ``All Groups`` population), so the fact
+rows of a key with more than ``hot_rows`` of them are spread over as many parts
+as that takes, and its single lookup row is copied once per part.
+
+The part is a hash of the whole row, so a retried task assigns the same one.
 """
 
 from __future__ import annotations
@@ -23,15 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalis.session import stored
+
 # Largest lookup table, in estimated bytes, that is broadcast to every executor.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# Number of partitions a hot key's fact rows are spread over.
-DEFAULT_SALT_BUCKETS = 64
-# Share of all fact rows above which a key counts as hot.
-DEFAULT_HOT_SHARE = 0.001
+# Fact rows of one key that may stay in one partition.
+DEFAULT_HOT_ROWS = 1_000_000
 
 _SALT = "__salt"
-_HOT = "__hot"
+_BUCKETS = "__buckets"
 
 
 def lookup_join(
@@ -41,8 +36,7 @@ def lookup_join(
     how: str = "left",
     *,
     max_broadcast_rows: int | None = None,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    hot_share: float = DEFAULT_HOT_SHARE,
+    hot_rows: int = DEFAULT_HOT_ROWS,
     null_safe: bool = False,
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
@@ -59,8 +53,7 @@ def lookup_join(
         raise ValueError(f"unsupported join type {how!r}")
     if null_safe:
         return _null_safe_join(
-            large, small, list(on), how, max_broadcast_rows, salt_buckets, hot_share,
-            max_broadcast_bytes,
+            large, small, list(on), how, max_broadcast_rows, hot_rows, max_broadcast_bytes,
         )
     keys = list(on)
     rows = small.count()
@@ -72,26 +65,17 @@ def lookup_join(
     if fits:
         return large.join(F.broadcast(small), keys, how)
 
-    key_counts = large.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    total = large.select(F.count(F.lit(1))).scalar()
-    hot = key_counts.filter(F.col("__n") > total * F.lit(hot_share)).select(
-        *keys, F.lit(True).alias(_HOT)
-    )
-    salted_large = large.join(F.broadcast(hot), keys, "left").withColumn(
-        _SALT,
-        F.when(
-            F.col(_HOT), F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets))
-        ).otherwise(F.lit(0)),
+    counts = large.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    buckets = F.ceil(F.col("__n") / F.lit(hot_rows)).cast("int")
+    hot = stored(counts.filter(F.col("__n") > hot_rows).select(*keys, buckets.alias(_BUCKETS)), "hot_keys")
+    hash_of_row = F.xxhash64(*(F.col(c) for c in large.columns))
+    salted_large = large.join(hot, keys, "left").withColumn(
+        _SALT, F.coalesce(F.pmod(hash_of_row, F.col(_BUCKETS)), F.lit(0))
     )
-    copies = F.when(
-        F.col(_HOT), F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-    ).otherwise(F.array(F.lit(0)))
-    salted_small = (
-        small.join(F.broadcast(hot), keys, "left")
-        .withColumn(_SALT, F.explode(copies))
-        .drop(_HOT)
+    salted_small = small.join(hot, keys, "left").withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col(_BUCKETS) - 1, F.lit(0)).cast("long")))
     )
-    return salted_large.join(salted_small, keys + [_SALT], how).drop(_SALT, _HOT)
+    return salted_large.join(salted_small.drop(_BUCKETS), keys + [_SALT], how).drop(_SALT, _BUCKETS)
 
 
 def row_width(df: DataFrame) -> int:
@@ -104,7 +88,7 @@ def row_width(df: DataFrame) -> int:
 
 
 def _null_safe_join(
-    large, small, keys, how, max_broadcast_rows, salt_buckets, hot_share, max_broadcast_bytes
+    large, small, keys, how, max_broadcast_rows, hot_rows, max_broadcast_bytes
 ):
     def encoded(df: DataFrame) -> DataFrame:
         cols = {}
@@ -120,8 +104,7 @@ def _null_safe_join(
         helper,
         how,
         max_broadcast_rows=max_broadcast_rows,
-        salt_buckets=salt_buckets,
-        hot_share=hot_share,
+        hot_rows=hot_rows,
         max_broadcast_bytes=max_broadcast_bytes,
     )
     return joined.drop(*helper)
