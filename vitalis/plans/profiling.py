@@ -476,17 +476,30 @@ def cleaned_category_means(spark: SparkSession, base: str) -> DataFrame:
     (race, sex) spellings folded into it. Other abbreviations ('F', 'M')
     stay separate.
     """
-    folded = clean_rows(spark, base).withColumns(
+    life, rate = F.col("life_expectancy").cast("double"), F.col("death_rate").cast("double")
+    raw = clean_rows(spark, base).groupBy("race", "sex").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(life).alias("life"),
+        F.count(life).alias("lives"),
+        F.sum(rate).alias("rate"),
+        F.count(rate).alias("rates"),
+    )
+    # One row per spelling from here on.
+    folded = raw.withColumns(
         {
             "__race": F.collate(F.btrim("race"), "UNICODE_CI"),
             "__sex": F.collate(F.btrim("sex"), "UNICODE_CI"),
         }
     )
-    return folded.groupBy("__race", "__sex").agg(
-        F.mode("race", True).alias("race"),
-        F.mode("sex", True).alias("sex"),
-        F.count_distinct(F.struct("race", "sex")).alias("spellings"),
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(F.col("life_expectancy").cast("double")).alias("mean_life"),
-        F.avg(F.col("death_rate").cast("double")).alias("mean_rate"),
-    ).drop("__race", "__sex")
+    same = ["__race", "__sex"]
+    spelled = folded.withColumns(
+        {c: F.struct(-F.sum("rows").over(Window.partitionBy(*same, c[2:-5])), F.col(c[2:-5])) for c in ("__race_rank", "__sex_rank")}
+    )
+    return spelled.groupBy(*same).agg(
+        F.min_by("race", "__race_rank").alias("race"),
+        F.min_by("sex", "__sex_rank").alias("sex"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("rows").alias("rows"),
+        F.try_divide(F.sum("life"), F.sum("lives")).alias("mean_life"),
+        F.try_divide(F.sum("rate"), F.sum("rates")).alias("mean_rate"),
+    ).drop(*same)
