@@ -1,24 +1,12 @@
-"""Shared fixtures: one local Spark session, the test table folders, and row comparison."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["areas", "submissions", "vital_records", "csv_lines", "corrections"]
-
-
-def data_dir(name: str) -> str:
-    """A folder of test tables (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,49 +28,3 @@ def spark():
 def scratch():
     """A new scratch folder for one test."""
     return tempfile.mkdtemp(prefix="vitalis-test-")
-
-
-def duck(base: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the tables of ``base`` as views named after them."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(base, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(x)) if not isinstance(x, float) else (x is None, f"{x:.6g}") for x in row)
-
-
-def _close(a, b, rel):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
-    if isinstance(a, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(actual_rows, expected_rows, rel: float = 1e-6):
-    """Compare two row collections as multisets, floats to a relative tolerance."""
-    a = sorted((tuple(_norm(v) for v in r) for r in actual_rows), key=_key)
-    e = sorted((tuple(_norm(v) for v in r) for r in expected_rows), key=_key)
-    assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
-    for x, y in zip(a, e):
-        assert _close(x, y, rel), f"row {x} differs from expected {y}"

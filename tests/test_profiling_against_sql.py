@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from table_rows import assert_same_rows, data_dir, duck
 from vitalis.plans import profiling as P
 from vitalis.plans import profiling_sql as S
 

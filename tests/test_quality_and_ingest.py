@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from table_rows import assert_same_rows, data_dir, duck
 from vitalis.plans import ingest as I
 from vitalis.plans import ingest_sql as IS
 from vitalis.plans import quality as Q

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from table_rows import assert_same_rows, data_dir, duck
 from vitalis.operators import features as feat
 from vitalis.plans import regression as R
 from vitalis.plans import regression_sql as S
