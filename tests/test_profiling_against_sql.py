@@ -41,6 +41,7 @@ CASES = {
     "outliers_by_year": (P.outliers_by_year, S.OUTLIERS_BY_YEAR_SQL),
     "group_sigma_outliers": (P.group_sigma_outliers, S.GROUP_SIGMA_OUTLIERS_SQL),
     "cleaned_category_means": (P.cleaned_category_means, S.CLEANED_CATEGORY_MEANS_SQL),
+    "sex_code_mapping": (P.sex_code_mapping, S.SEX_CODE_MAPPING_SQL),
 }
 
 

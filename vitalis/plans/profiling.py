@@ -10,7 +10,9 @@ NULL category is a group of its own.
 from __future__ import annotations
 
 import logging
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -465,6 +467,39 @@ def profiling_job(spark: SparkSession, base: str) -> DataFrame:
     return report
 
 
+def _sums_per_spelling(clean: DataFrame) -> DataFrame:
+    """Rows, and sums and counts of both measures, per race and sex as spelled: few rows to fold further."""
+    life, rate = F.col("life_expectancy").cast("double"), F.col("death_rate").cast("double")
+    return clean.groupBy("race", "sex").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(life).alias("life"),
+        F.count(life).alias("lives"),
+        F.sum(rate).alias("rate"),
+        F.count(rate).alias("rates"),
+    )
+
+
+def _folded(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: unicodedata.normalize("NFC", text).strip().lower(), na_action="ignore")
+
+
+def sex_code_mapping(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and means per race and sex, with spelling variants united and F and M read as Female and Male.
+
+    Categories are reported in lower case, composed Unicode form and without
+    surrounding white space. Spark has no function for the composed form, so the
+    few distinct spellings go through pandas after the records are summed up.
+    """
+    fold = F.pandas_udf(_folded, "string")
+    spelled = _sums_per_spelling(clean_rows(spark, base)).withColumns({"race": fold("race"), "sex": fold("sex")})
+    sex = F.when(F.col("sex") == "f", "female").when(F.col("sex") == "m", "male").otherwise(F.col("sex"))
+    return spelled.withColumn("sex", sex).groupBy("race", "sex").agg(
+        F.sum("rows").alias("rows"),
+        F.try_divide(F.sum("life"), F.sum("lives")).alias("mean_life"),
+        F.try_divide(F.sum("rate"), F.sum("rates")).alias("mean_rate"),
+    )
+
+
 def cleaned_category_means(spark: SparkSession, base: str) -> DataFrame:
     """Rows and means per race and sex after folding case, surrounding spaces and Unicode form.
 
@@ -476,15 +511,7 @@ def cleaned_category_means(spark: SparkSession, base: str) -> DataFrame:
     (race, sex) spellings folded into it. Other abbreviations ('F', 'M')
     stay separate.
     """
-    life, rate = F.col("life_expectancy").cast("double"), F.col("death_rate").cast("double")
-    raw = clean_rows(spark, base).groupBy("race", "sex").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(life).alias("life"),
-        F.count(life).alias("lives"),
-        F.sum(rate).alias("rate"),
-        F.count(rate).alias("rates"),
-    )
-    # One row per spelling from here on.
+    raw = _sums_per_spelling(clean_rows(spark, base))
     folded = raw.withColumns(
         {
             "__race": F.collate(F.btrim("race"), "UNICODE_CI"),
