@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -349,11 +350,60 @@ def test_command_line_scores_a_csv_file(spark, scratch):
     assert scored.columns == ["record_id", "year", "death_rate", "sex_index", "race_index", "label", "prediction"]
 
 
-def test_cell_table_bucket_count_grows_with_size():
-    assert cells.bucket_count(0) == 8
-    assert cells.bucket_count(500_000) == 8
-    assert cells.bucket_count(40_000_000) == 32
-    assert cells.bucket_count(10**12) == 4096
+def _cell_writes(spark, rows):
+    # Writes made up for the test: id, area, life expectancy, death rate, day of the write.
+    schema = "id long, area_code string, life_expectancy double, death_rate double, ts timestamp"
+    data = [(i, area, life, rate, dt.datetime(2020, 1, day)) for i, area, life, rate, day in rows]
+    df = spark.createDataFrame(data, schema).selectExpr("*", "2000 AS year", "'R' AS race", "'F' AS sex")
+    return cells.writes(df, "ts", cells.RECORD, "id")
+
+
+def test_cell_table_started_small_is_folded_as_it_grows(spark, scratch):
+    table = f"{scratch}/cells"
+    assert cells.read_cells(spark, table).count() == 0
+    for n, seen in ((1, 1), (4, 4), (16, 16), (2, 16)):
+        cells.upsert(spark, table, _cell_writes(spark, [(i, f"A{i}", float(i), None, 1) for i in range(n)]))
+        assert cells.read_cells(spark, table).count() == seen
+    versions = spark.read.parquet(f"{table}/versions").orderBy("version").collect()
+    assert [v.cells for v in versions] == [1, 4, 16]
+
+
+def test_interrupted_fold_loses_no_cell(spark, scratch, monkeypatch):
+    table = f"{scratch}/cells"
+    cells.upsert(spark, table, _cell_writes(spark, [(1, "A", 70.0, 900.0, 1)]))
+    later = _cell_writes(spark, [(2, "A", 71.0, None, 2), (3, "B", 60.0, None, 2)])
+
+    def lost(*_):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(cells, "_start_version", lost)
+        with pytest.raises(RuntimeError, match="lost"):
+            cells.upsert(spark, table, later)
+    for _ in range(2):
+        got = {r.area_code: (r.life_expectancy, r.death_rate) for r in cells.read_cells(spark, table).collect()}
+        assert got == {"A": (71.0, 900.0), "B": (60.0, None)}
+        cells.upsert(spark, table, later)  # the update is repeated after the failure
+
+
+def test_order_of_writes_at_one_time(spark):
+    ids = [None, -(2**63) + 1, -1, 0, 2**63 - 1]
+    times = [None, dt.datetime(1, 1, 2), dt.datetime(1969, 12, 31), dt.datetime(9999, 12, 30)]
+    rows = [(k, t, i) for k, (t, i) in enumerate((t, i) for t in times for i in ids)]
+    df = spark.createDataFrame(rows, "k int, ts timestamp, id long")
+    orders = df.select("k", "ts", "id", *(cells._order("ts", kind, "id").alias(f"o{kind}") for kind in (0, 1))).orderBy("k").collect()
+    for at in range(0, len(orders), len(ids)):
+        same_time = orders[at : at + len(ids)]
+        found = [r.o0 for r in same_time] + [r.o1 for r in same_time]
+        assert found == sorted(set(found))
+        if at:
+            assert orders[at - 1].o1 < found[0]
+
+
+def test_cell_merge_is_a_hash_aggregate(spark):
+    plan = cells.merge(_cell_writes(spark, [(1, "A", 70.0, 900.0, 1)]))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
 
 
 def test_delimited_lines_with_a_header_wider_than_the_first_pass(spark):

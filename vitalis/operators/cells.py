@@ -5,42 +5,48 @@ time) and corrections (at their correction time). Each measure takes the
 value of the latest write that carries one; at equal times a correction beats
 a record, then the larger id wins. The merge is an aggregate of ``max_by``
 over that order, which makes it associative and idempotent: merging the same
-writes twice, in any batches, in any order, gives the same cells. So the
-table keeps, per measure, the order key of the write its value came from,
-and an update is just another merge of the stored cells with new writes.
-Repeated copies of a write need no de-duplication, as they carry the same
-order key and value.
+writes twice, in any batches, in any order, gives the same cells.
+
+The stored table relies on that. An update only adds folded writes, and a
+reader merges what is there, so a failed or repeated update can neither lose
+nor double a value. Once the added writes outnumber the cells, all are folded
+into a new folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from vitalis.session import stored
-
 CELL = ["area_code", "year", "race", "sex"]
 MEASURES = ["life_expectancy", "death_rate"]
 # Write kinds in order of precedence at equal times.
 RECORD, CORRECTION = 0, 1
 
-# The stored cell table, given explicitly so that an empty table reads as empty.
-_ORDER = "struct<ts:timestamp,kind:int,id:bigint>"
-CELL_TABLE_SCHEMA = (
+# Folded writes as stored, given explicitly so that an empty table reads as empty.
+WRITES_SCHEMA = (
     "area_code string, year int, race string, sex string, "
-    f"life_expectancy double, life_expectancy_order {_ORDER}, "
-    f"death_rate double, death_rate_order {_ORDER}, "
-    "updated_at timestamp, buckets int, bucket int"
+    "life_expectancy double, life_expectancy_order decimal(38,0), "
+    "death_rate double, death_rate_order decimal(38,0), updated_at timestamp"
 )
+VERSIONS_SCHEMA = "version long, folder string, cells long"
 
 
 def _order(ts: str, kind: int, id_col: str) -> F.Column:
-    return F.struct(
-        F.col(ts).alias("ts"), F.lit(kind).alias("kind"), F.col(id_col).alias("id")
-    )
+    """Time, kind and id of a write as one number, which hash aggregates can keep the maximum of.
+
+    Any 64-bit id moves the number by less than one kind does, and a kind by
+    less than a microsecond does. A missing time or id comes before all others.
+    """
+    micros = F.coalesce(F.unix_micros(ts), F.lit(-(10**17))).cast("decimal(18,0)")
+    number = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).cast("decimal(19,0)")
+    per_micro = F.lit(Decimal(4 * 10**19))
+    return (micros * per_micro + F.lit(Decimal(kind * 2 * 10**19)) + number).cast("decimal(38,0)")
 
 
 def writes(
@@ -77,65 +83,63 @@ def current_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-# Target size of one bucket of the cell table, and the bounds of the bucket count.
-CELLS_PER_BUCKET = 2_000_000
-MIN_BUCKETS, MAX_BUCKETS = 8, 4096
+def _latest_version(spark: SparkSession, table_path: str) -> Row | None:
+    """Number, folder and cells of the table's current version; None before the first write."""
+    try:
+        versions = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{table_path}/versions")
+        return versions.orderBy(F.desc("version")).first()
+    except AnalysisException:
+        return None
+
+
+def _stored_writes(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(WRITES_SCHEMA).parquet(folder)
 
 
-def _bucket(buckets: int) -> F.Column:
-    # Area and year only: a delivery covers one area and a run of years, so its
-    # cells land in few buckets and an upsert rewrites few of them.
-    return F.pmod(F.xxhash64(F.col("area_code"), F.col("year")), F.lit(buckets)).cast("int")
+def _start_version(spark: SparkSession, table_path: str, version: int, folded: DataFrame) -> None:
+    """Write folded cells to a new folder, then name it as the table's current one."""
+    folder = f"cells-{uuid.uuid4().hex}"
+    folded.write.parquet(f"{table_path}/{folder}")
+    count = _stored_writes(spark, f"{table_path}/{folder}").count()
+    row = spark.createDataFrame([(version, folder, count)], VERSIONS_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{table_path}/versions")
 
 
-def bucket_count(cells: int, per_bucket: int = CELLS_PER_BUCKET) -> int:
-    """Buckets for a new cell table: a power of two giving about ``per_bucket`` cells each."""
-    wanted = max(1, -(-cells // per_bucket))
-    return min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (wanted - 1).bit_length()))
+def fold(spark: SparkSession, table_path: str) -> None:
+    """Merge all stored writes of the table into a new version with one row per cell.
+
+    ``upsert`` does this by itself when it pays. Older versions stay for the
+    readers that still use them; together they hold at most about twice as many
+    rows as were ever added. Nothing reads them afterwards.
+    """
+    latest = _latest_version(spark, table_path)
+    if latest:
+        writes_df = _stored_writes(spark, f"{table_path}/{latest.folder}")
+        _start_version(spark, table_path, latest.version + 1, merge(writes_df))
 
 
-def upsert(
-    spark: SparkSession, table_path: str, new_writes: DataFrame, buckets: int | None = None
-) -> None:
-    """Merge new writes into the cell table stored at ``table_path``, in place.
+def upsert(spark: SparkSession, table_path: str, new_writes: DataFrame) -> None:
+    """Merge new writes into the cell table stored at ``table_path``; one writer at a time.
 
-    The new writes are first folded per cell (a partial aggregate, so a hot
-    cell costs nothing extra) and stored in the shared folder. The table is
-    partitioned by a hash bucket of the cell's area and year. Its bucket count
-    is chosen when the table is created (from its size, unless ``buckets`` is
-    given) and kept in a ``buckets`` column. Only the buckets the new cells touch are read,
-    merged and replaced (dynamic partition overwrite); the merged buckets are
-    stored before the overwrite, so the write never reads the files it
-    replaces. The write is rebalanced by bucket, so each bucket gets few files
-    and adaptive execution splits an oversized bucket.
+    The writes are folded per cell (a partial aggregate, so a hot cell costs
+    nothing extra) and added to the current version, so an update costs what it
+    brings, whatever the size of the table. A table with more added rows than
+    cells is folded, which doubles the cost of its updates at most.
     """
-    fresh = stored(merge(new_writes), "cell_writes")
-    try:
-        existing = spark.read.schema(CELL_TABLE_SCHEMA).parquet(table_path)
-        stored_count = existing.select("buckets").first()
-    except AnalysisException:
-        stored_count = None
-    if stored_count is None:
-        count = buckets or bucket_count(fresh.count())
-        result = fresh.withColumns({"bucket": _bucket(count), "buckets": F.lit(count)})
-    else:
-        count = stored_count[0]
-        fresh = fresh.withColumns({"bucket": _bucket(count), "buckets": F.lit(count)})
-        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-        old = existing.filter(F.col("bucket").isin(touched)).select(*fresh.columns)
-        merged = merge(old.unionByName(fresh).drop("bucket", "buckets"))
-        result = stored(
-            merged.withColumns({"bucket": _bucket(count), "buckets": F.lit(count)}), "cell_merge"
-        )
-    (
-        result.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
+    fresh = merge(new_writes)
+    latest = _latest_version(spark, table_path)
+    if latest is None:
+        _start_version(spark, table_path, 1, fresh)
+        return
+    folder = f"{table_path}/{latest.folder}"
+    fresh.write.mode("append").parquet(folder)
+    if _stored_writes(spark, folder).count() > 2 * latest.cells:
+        fold(spark, table_path)
 
 
 def read_cells(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored cell table as reported."""
-    return current_cells(spark.read.schema(CELL_TABLE_SCHEMA).parquet(table_path))
+    """The stored cell table as reported; empty before the first write."""
+    latest = _latest_version(spark, table_path)
+    if latest is None:
+        return current_cells(spark.createDataFrame([], WRITES_SCHEMA))
+    return current_cells(merge(_stored_writes(spark, f"{table_path}/{latest.folder}")))

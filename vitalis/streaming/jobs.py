@@ -161,7 +161,6 @@ def start_cell_upsert(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
-    buckets: int | None = None,
 ) -> StreamingQuery:
     """Merge arriving records and corrections into the cell table at ``table``.
 
@@ -171,7 +170,7 @@ def start_cell_upsert(
     incoming = record_writes(records).unionByName(correction_writes(corrections))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        cells.upsert(batch.sparkSession, table, batch, buckets)
+        cells.upsert(batch.sparkSession, table, batch)
 
     writer = incoming.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now, interval).start()
