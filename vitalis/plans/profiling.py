@@ -483,17 +483,22 @@ def _folded(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: unicodedata.normalize("NFC", text).strip().lower(), na_action="ignore")
 
 
-def sex_code_mapping(spark: SparkSession, base: str) -> DataFrame:
-    """Rows and means per race and sex, with spelling variants united and F and M read as Female and Male.
+def united_spellings(spelled: DataFrame) -> DataFrame:
+    """Race and sex with their spelling variants united and the codes F and M read as Female and Male.
 
-    Categories are reported in lower case, composed Unicode form and without
-    surrounding white space. Spark has no function for the composed form, so the
-    few distinct spellings go through pandas after the records are summed up.
+    Categories come out in lower case, composed Unicode form and without
+    surrounding white space. Spark has no function for the composed form, so they
+    go through pandas; sum records up per spelling before calling this.
     """
     fold = F.pandas_udf(_folded, "string")
-    spelled = _sums_per_spelling(clean_rows(spark, base)).withColumns({"race": fold("race"), "sex": fold("sex")})
+    folded = spelled.withColumns({"race": fold("race"), "sex": fold("sex")})
     sex = F.when(F.col("sex") == "f", "female").when(F.col("sex") == "m", "male").otherwise(F.col("sex"))
-    return spelled.withColumn("sex", sex).groupBy("race", "sex").agg(
+    return folded.withColumn("sex", sex)
+
+
+def sex_code_mapping(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and means per race and sex, with spelling variants united and F and M read as Female and Male."""
+    return united_spellings(_sums_per_spelling(clean_rows(spark, base))).groupBy("race", "sex").agg(
         F.sum("rows").alias("rows"),
         F.try_divide(F.sum("life"), F.sum("lives")).alias("mean_life"),
         F.try_divide(F.sum("rate"), F.sum("rates")).alias("mean_rate"),

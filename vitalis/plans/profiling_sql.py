@@ -238,8 +238,12 @@ FROM g
 JOIN rl ON rl.rk IS NOT DISTINCT FROM g.rk AND rl.sk IS NOT DISTINCT FROM g.sk
 JOIN sl ON sl.rk IS NOT DISTINCT FROM g.rk AND sl.sk IS NOT DISTINCT FROM g.sk"""
 
-SEX_CODE_MAPPING_SQL = f"""WITH {CLEAN_RECORDS_CTE},
-f AS (SELECT *, lower(trim(nfc_normalize(race), {_WS})) AS r, lower(trim(nfc_normalize(sex), {_WS})) AS s FROM clean)
-SELECT r AS race, CASE s WHEN 'f' THEN 'female' WHEN 'm' THEN 'male' ELSE s END AS sex, count(*) AS rows,
-       avg(life_expectancy::DOUBLE) AS mean_life, avg(death_rate::DOUBLE) AS mean_rate
-FROM f GROUP BY ALL"""
+FOLDED_RECORDS_CTE = f"""{CLEAN_RECORDS_CTE},
+trimmed AS (
+  SELECT * REPLACE (lower(trim(nfc_normalize(race), {_WS})) AS race, lower(trim(nfc_normalize(sex), {_WS})) AS sex) FROM clean
+),
+folded AS (SELECT * REPLACE (CASE sex WHEN 'f' THEN 'female' WHEN 'm' THEN 'male' ELSE sex END AS sex) FROM trimmed)"""
+
+SEX_CODE_MAPPING_SQL = f"""WITH {FOLDED_RECORDS_CTE}
+SELECT race, sex, count(*) AS rows, avg(life_expectancy::DOUBLE) AS mean_life, avg(death_rate::DOUBLE) AS mean_rate
+FROM folded GROUP BY race, sex"""

@@ -27,6 +27,10 @@ SUBMISSIONS_SCHEMA = (
 AREAS_SCHEMA = (
     "area_code string, area_name string, region string, population bigint, first_year int"
 )
+INBOX_FILES_SCHEMA = (
+    "file_id bigint, area_code string, file_name string, revision int, "
+    "received_at timestamp, checksum string"
+)
 
 SCHEMAS = {
     "vital_records": VITAL_RECORDS_SCHEMA,
@@ -34,6 +38,8 @@ SCHEMAS = {
     "corrections": CORRECTIONS_SCHEMA,
     "submissions": SUBMISSIONS_SCHEMA,
     "areas": AREAS_SCHEMA,
+    "inbox_files": INBOX_FILES_SCHEMA,
+    "inbox_lines": CSV_LINES_SCHEMA,
 }
 
 
@@ -65,3 +71,11 @@ def submissions(spark: SparkSession, base: str) -> DataFrame:
 
 def areas(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "areas")
+
+
+def inbox_files(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "inbox_files")
+
+
+def inbox_lines(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "inbox_lines")
