@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["areas", "submissions", "vital_records", "csv_lines", "corrections"]
+TABLES = ["areas", "submissions", "vital_records", "csv_lines", "corrections", "inbox_files", "inbox_lines"]
 
 
 def data_dir(name: str) -> str:
