@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from vitalis.sources.tables import VITAL_RECORDS_SCHEMA
+from vitalis.sources.tables import CSV_LINES_SCHEMA, VITAL_RECORDS_SCHEMA
 from vitalis.streaming import jobs
-from vitalis.streaming.sources import record_stream
+from vitalis.streaming.sources import line_stream, record_stream
 
 
 def _land(spark, landing, rows, start):
@@ -68,3 +68,22 @@ def test_cell_upsert_ignores_late_older_writes(spark, scratch):
     row = cells.read_cells(spark, table).first()
     assert (row["life_expectancy"], row["death_rate"]) == (75.0, 900.0)
     assert row["updated_at"] == dt.datetime(2023, 1, 1)
+
+
+def test_delimited_lines_wait_for_their_header_across_restarts(spark, scratch):
+    landing, output, ckpt = f"{scratch}/landing", f"{scratch}/rows", f"{scratch}/ckpt"
+    # Lines made up for the test: file 1 sends its header last, file 2 first, file 3 never.
+    deliveries = [
+        [(1, 2, "R,2000"), (2, 1, "Year,Race"), (2, 2, "2001,S"), (3, 2, "2002,T")],
+        [(1, 3, "R,2003"), (2, 3, "2004,S"), (2, 4, "")],
+        [(1, 1, "Race,Year"), (2, 5, "2005,S")],
+        [(1, 4, "R,2006")],
+    ]
+    for delivery in deliveries:
+        spark.createDataFrame(delivery, CSV_LINES_SCHEMA).write.mode("append").parquet(landing)
+        jobs.start_csv_ingest(line_stream(spark, landing), output, ckpt).awaitTermination()
+    rows = jobs.read_csv_ingest(spark, output).select("file_id", "line_no", "year", "race").collect()
+    assert sorted(map(tuple, rows)) == [
+        (1, 2, "2000", "R"), (1, 3, "2003", "R"), (1, 4, "2006", "R"),
+        (2, 2, "2001", "S"), (2, 3, "2004", "S"), (2, 5, "2005", "S"),
+    ]

@@ -17,14 +17,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from vitalis.functions import is_number, narrow_float
 from vitalis.operators import cells
 from vitalis.operators.clean import clean_vital_records
+from vitalis.operators.joins import lookup_join
 from vitalis.plans.ingest import correction_writes, record_writes
+from vitalis.session import stored
 from vitalis.sources.csv_text import parse_delimited_lines
 
 
@@ -127,21 +130,42 @@ def start_group_means(
     return _start_snapshot(groups, output, checkpoint, lambda df: df, available_now, interval)
 
 
+def _through(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that all micro-batches so far have written to ``folder``."""
+    return spark.read.schema(schema).parquet(folder).select(schema.names)
+
+
 def start_csv_ingest(
     lines: DataFrame, output: str, checkpoint: str, available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Parse newly delivered delimited files, each with its own header, into ``output``.
+    """Parse the lines of delimited files as they arrive, each with its file's header, into ``output``.
 
-    Every micro-batch holds whole delivered files, and its rows go to a folder
-    named after the batch, so a replayed batch replaces its own output.
+    A file may be spread over any number of micro-batches. Headers are kept in
+    ``output/headers``, and lines that come before their header wait in
+    ``output/waiting``. Every micro-batch writes folders named after itself and
+    reads only those of earlier ones, so a replayed batch replaces its own output.
     """
+    schema = lines.schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def put(rows: DataFrame, part: str) -> None:
+            rows.write.mode("overwrite").parquet(f"{output}/{part}/batch={batch_id}")
+
         batch.persist()
         try:
-            rows = parse_delimited_lines(batch)
-            rows.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+            put(batch.where("line_no = 1"), "headers")
+            data = batch.where("line_no > 1")
+            if batch_id:
+                data = data.unionByName(spark.read.schema(schema).parquet(f"{output}/waiting/batch={batch_id - 1}"))
+            files = data.select("file_id").distinct()
+            headers = stored(_through(spark, f"{output}/headers", schema).join(files, "file_id", "left_semi"), "csv-headers")
+            missing = stored(files.join(headers, "file_id", "left_anti"), "files-without-header")
+            put(lookup_join(data, missing, ["file_id"], "inner"), "waiting")
+            known = lookup_join(data, headers.select("file_id").distinct(), ["file_id"], "inner")
+            put(parse_delimited_lines(headers.unionByName(known)), "rows")
         finally:
             batch.unpersist()
 
@@ -149,9 +173,9 @@ def start_csv_ingest(
     return _trigger(writer, available_now, interval).start()
 
 
-def read_csv_ingest(spark, output: str) -> DataFrame:
+def read_csv_ingest(spark: SparkSession, output: str) -> DataFrame:
     """All rows ingested so far by :func:`start_csv_ingest`."""
-    return spark.read.parquet(output).drop("batch")
+    return spark.read.parquet(f"{output}/rows").drop("batch")
 
 
 def start_cell_upsert(

@@ -30,7 +30,7 @@ def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of delivered delimited files as they land; each landing file holds whole delivered files."""
+    """Lines of delivered delimited files as they land."""
     return landing_stream(spark, path, CSV_LINES_SCHEMA, max_files_per_trigger)
 
 
