@@ -122,8 +122,8 @@ def _near(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)``, each once, that look similar by their signatures."""
     signed = (
         pairs.distinct()
-        .join(signatures.toDF("a", "signature_a"), "a")
-        .join(signatures.toDF("b", "signature_b"), "b")
+        .join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("signature_a")), "a")
+        .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("signature_b")), "b")
     )
     return stored(signed.where(_looks_similar(percent)).select("a", "b"), "pairs")
 
@@ -157,13 +157,14 @@ def _across(rest: DataFrame, texts: DataFrame, signatures: DataFrame, shingle: i
     """Every link between bucket members of different components.
 
     The join's own condition compares the signatures and then the full sets, so
-    it puts out links only, however many members a bucket has.
+    it puts out links only, however many members a bucket has. Full sets are
+    compared in the first band that two members share, not again in later ones.
     """
 
     def sides(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         return tuple(members.select([F.col(c).alias(f"{c}_{side}") for c in members.columns]) for side in "ab")
 
-    signed = rest.join(signatures, "id").select("id", "band", "component", "signature")
+    signed = rest.join(signatures, "id").select("id", "band", "component", "signature", "bands")
     one, other = sides(signed)
     apart = (F.col("band_a") == F.col("band_b")) & (F.col("component_a") != F.col("component_b"))
     close = stored(one.join(other, apart & _looks_similar(percent), "left_semi"), "close").toDF(*signed.columns)
@@ -172,10 +173,13 @@ def _across(rest: DataFrame, texts: DataFrame, signatures: DataFrame, shingle: i
     schema = T.StructType([T.StructField("id", kind), T.StructField("shingles", T.ArrayType(T.LongType()))])
     sets = texts.join(close.select("id"), "id", "left_semi").mapInArrow(_set_lists(shingle), schema)
     one, other = sides(close.join(stored(sets, "sets"), "id"))
+    bands_a, bands_b = F.col("bands_a"), F.col("bands_b")
+    first_shared = F.coalesce(*(F.when(bands_a[k] == bands_b[k], bands_a[k]) for k in range(BANDS)))
+    once = apart & (F.col("component_a") > F.col("component_b")) & (first_shared == F.col("band_a"))
+    sizes = F.size("shingles_a"), F.size("shingles_b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    union = F.size("shingles_a") + F.size("shingles_b") - shared
-    once = apart & (F.col("component_a") > F.col("component_b"))
-    links = one.join(other, once & _looks_similar(percent) & (100 * shared >= percent * union))
+    similar = (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (100 * shared >= percent * (sum(sizes) - shared))
+    links = one.join(other, once & _looks_similar(percent) & similar)
     return stored(links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "links")
 
 
@@ -216,7 +220,7 @@ def near_duplicates(
     lowest = banded.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("top")).where("b != top")
     members = stored(banded.join(lowest.select("band", "b"), "band"), "buckets")
     named = stored(members.select("id").distinct(), "bucket-ids")
-    signatures = stored(firsts.join(named, "id", "left_semi").select("id", "signature"), "signatures")
+    signatures = stored(firsts.join(named, "id", "left_semi").select("id", "signature", "bands"), "signatures")
     texts = stored(docs.join(named, "id", "left_semi").dropDuplicates(["id"]), "bucket-texts")
 
     near = _near(members.where("id != b").select(F.col("id").alias("a"), "b"), signatures, percent)
