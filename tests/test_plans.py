@@ -52,3 +52,8 @@ def test_global_cutoffs_are_one_subquery(spark):
     final = text.split("== Initial Plan ==")[0]
     computed = set(re.findall(r"(?<!ReusedSubquery )Subquery (subquery#\d+)", final))
     assert len(computed) == 1
+
+
+def test_missing_life_expectancy_is_skipped_by_the_scan(spark):
+    text = plan_text(profiling.mean_life_by_race(spark, data_dir("sf0.001")))
+    assert "PushedFilters: [IsNotNull(life_expectancy)]" in text

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalis.functions import is_number, narrow_float, read_float, round_decimal, to_float, to_int
 
+
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns; names not present are ignored."""
     return df.withColumnsRenamed(dict(mapping))
@@ -85,7 +86,8 @@ def clean_vital_records(raw: DataFrame) -> DataFrame:
     The text test runs once, on the raw column, before typing; filtering the
     typed column instead would make the optimizer evaluate the parse twice.
     """
-    return raw.filter(is_number("life_expectancy")).select(
+    usable = F.col("life_expectancy").isNotNull() & is_number("life_expectancy")
+    return raw.filter(usable).select(
         "record_id",
         "file_id",
         "area_code",
