@@ -29,6 +29,12 @@ def test_a_changed_passage_is_found_in_every_later_document(table):
     assert shared_passages(table([])).collect() == []
 
 
+def test_a_passage_that_repeats_a_phrase_is_found(table):
+    phrase = " ".join(words(8, 3) * 20)
+    rows = shared_passages(table([phrase, " ".join(words(9, 30)) + " " + phrase])).collect()
+    assert [(r.doc_id, r.source_id, r.n_words) for r in rows] == [(1, 0, 60)]
+
+
 def test_a_reordered_benchmark_item_is_found(table):
     item = words(3, 40)
     around = words(4, 30)
