@@ -35,6 +35,16 @@ def test_a_passage_that_repeats_a_phrase_is_found(table):
     assert [(r.doc_id, r.source_id, r.n_words) for r in rows] == [(1, 0, 60)]
 
 
+def test_a_single_common_seed_is_enough(table):
+    texts = []
+    for n in range(0, 80, 8):
+        passage = words(200 + n, 56)
+        changed = [f"new{i}" if i % 6 == 3 and not 24 <= i < 32 else word for i, word in enumerate(passage)]
+        texts += [" ".join(words(300 + n, 30) + passage), " ".join(changed + words(400 + n, 30))]
+    rows = shared_passages(table(texts)).collect()
+    assert sorted((r.doc_id, r.source_id) for r in rows) == [(i + 1, i) for i in range(0, 20, 2)]
+
+
 def test_a_reordered_benchmark_item_is_found(table):
     item = words(3, 40)
     around = words(4, 30)
