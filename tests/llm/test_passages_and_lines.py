@@ -79,6 +79,12 @@ def test_boilerplate_goes_and_copied_documents_stay(table):
     assert rows[0].row == "row" and drop_recurring_lines(table([])).collect() == []
 
 
+def test_a_refrain_of_one_document_stays(table):
+    song = "\n".join(f"{' '.join(words(900 + i, 8))}\nand so say all of us" for i in range(9))
+    rows = drop_recurring_lines(table([song, *(" ".join(words(950 + i, 9)) for i in range(9))])).orderBy("doc_id").collect()
+    assert rows[0].text == song
+
+
 @pytest.mark.parametrize("n", [0, 1, 5, 100])
 def test_shards_are_even_and_slots_have_no_gaps(table, n):
     docs = table([None if i % 3 else "same" for i in range(n)])

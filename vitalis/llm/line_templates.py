@@ -65,7 +65,7 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Drop the lines whose template recurs across documents.
 
-    A template recurs if it stands in ``least`` different surroundings or more,
+    A template recurs if it stands in ``least`` different texts and surroundings or more,
     and in a new one at least every second time. Lines that recur because whole
     documents or passages are copied keep their surroundings, and stay. Lines of
     fewer than ``least_tokens`` tokens stay as well.
@@ -76,12 +76,14 @@ def drop_recurring_lines(
     lines; rows without an id lose none.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    lines = source.select("id", F.posexplode(_parsed_lines(F.col("text"))).alias("at", "line"))
+    lines = source.select("id", F.xxhash64("text").alias("digest"), F.posexplode(_parsed_lines(F.col("text"))).alias("at", "line"))
     lines = lines.where(F.col("line.size") >= least_tokens)
-    keyed = stored(lines.select("id", "at", "line.surroundings", F.explode("line.templates").alias("template")), "lines")
+    keyed = stored(lines.select("id", "digest", "at", "line.surroundings", F.explode("line.templates").alias("template")), "lines")
 
     places = keyed.groupBy("template", "surroundings").agg(F.count("*").alias("n"))
     spread = places.groupBy("template").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
+    texts = keyed.select("template", "digest").distinct().groupBy("template").agg(F.count("*").alias("texts"))
+    spread = spread.join(texts.where(F.col("texts") >= least), "template")
     recurring = stored(spread.where((F.col("different") >= least) & (2 * F.col("different") >= F.col("n"))).select("template"), "templates")
     dropped = keyed.join(recurring, "template", "left_semi").groupBy("id").agg(F.collect_set("at").alias("at"))
 
