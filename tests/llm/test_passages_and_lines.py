@@ -79,6 +79,15 @@ def test_boilerplate_goes_and_copied_documents_stay(table):
     assert rows[0].row == "row" and drop_recurring_lines(table([])).collect() == []
 
 
+def test_every_line_of_a_fixed_footer_goes_whatever_is_copied(table):
+    footer = "\n".join(["", *(" ".join(words(600 + i, 5)) for i in range(3)), "", " ".join(words(610, 4))])
+    own = [" ".join(words(500 + i, 30)) for i in range(8)]
+    near_copies = ["\n".join(" ".join(words(n if k == 4 else 700 + k, 9)) for k in range(12)) for n in range(800, 808)]
+    texts = [text + footer for text in own + own[:1] * 30] + near_copies
+    rows = drop_recurring_lines(table(texts)).orderBy("doc_id").collect()
+    assert [r.text.rstrip("\n") for r in rows] == own + own[:1] * 30 + near_copies
+
+
 def test_a_refrain_of_one_document_stays(table):
     song = "\n".join(f"{' '.join(words(900 + i, 8))}\nand so say all of us" for i in range(9))
     rows = drop_recurring_lines(table([song, *(" ".join(words(950 + i, 9)) for i in range(9))])).orderBy("doc_id").collect()

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalis.session import stored
 
 #: Leading tokens on a line's path, and the number of templates that leave out some of the others.
 LEADING, TEMPLATES = 3, 3
+#: Percent of a document's tokens that must stand outside shared lines, or it is a near copy of others.
+OWN = 20
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -41,23 +43,44 @@ def _templates(tokens: Column) -> Column:
     return F.array(*(without(k) for k in range(TEMPLATES)))
 
 
-def _parsed_lines(text: Column) -> Column:
-    """Per line its templates and its surroundings: the paths of the lines before and after."""
+def _parsed_lines(text: Column, least_tokens: int) -> Column:
+    """Per line of ``least_tokens`` or more its templates, and the paths of such lines before and after."""
 
-    def lines(parsed: Column) -> Column:
-        def surroundings(paths: Column) -> Column:
+    def lines(text: Column) -> Column:
+        def described(paths: Column) -> Column:
             return F.transform(
-                parsed,
-                lambda tokens, i: F.struct(
-                    F.size(tokens).alias("size"),
-                    _templates(tokens).alias("templates"),
-                    F.xxhash64(F.get(paths, i - 1), F.lit("/"), F.get(paths, i + 1)).alias("surroundings"),
+                text.lines,
+                lambda line, i: F.struct(
+                    line.at.alias("at"),
+                    F.size(line.tokens).alias("size"),
+                    text.total.alias("total"),
+                    _templates(line.tokens).alias("templates"),
+                    F.get(paths, i - 1).alias("before"),
+                    F.get(paths, i + 1).alias("after"),
                 ),
             )
 
-        return _with(F.transform(parsed, _path), surroundings)
+        return _with(F.transform(text.lines, lambda line: _path(line.tokens)), described)
 
-    return _with(F.transform(F.split(text, "\n"), _tokens), lines)
+    def long(parsed: Column) -> Column:
+        total = F.aggregate(parsed, F.lit(0), lambda n, line: n + F.size(line.tokens))
+        return F.struct(F.filter(parsed, lambda line: F.size(line.tokens) >= least_tokens).alias("lines"), total.alias("total"))
+
+    parsed = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("at"), _tokens(line).alias("tokens")))
+    return _with(_with(parsed, long), lines)
+
+
+def _surroundings(shared: DataFrame) -> DataFrame:
+    """Templates of shared lines with the surroundings of the block of shared lines around them."""
+    text = Window.partitionBy("id", "digest")
+    block = Window.partitionBy("id", "digest", "block").orderBy("nth").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = (
+        shared.withColumn("own", F.col("total") - F.sum("size").over(text))
+        .where(100 * F.col("own") >= OWN * F.col("total"))
+        .withColumn("block", F.col("nth") - F.row_number().over(text.orderBy("nth")))
+        .withColumn("surroundings", F.xxhash64(F.first("before").over(block), F.lit("/"), F.last("after").over(block)))
+    )
+    return blocks.select(F.explode("templates").alias("template"), "surroundings")
 
 
 def drop_recurring_lines(
@@ -65,10 +88,12 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Drop the lines whose template recurs across documents.
 
-    A template recurs if it stands in ``least`` different texts and surroundings or more,
-    and in a new one at least every second time. Lines that recur because whole
-    documents or passages are copied keep their surroundings, and stay. Lines of
-    fewer than ``least_tokens`` tokens stay as well.
+    A template recurs if it stands in ``least`` different texts or more, and in
+    as many different surroundings. Neighbouring lines that documents share are
+    one block and have the surroundings of the block, so every line of a fixed
+    header or footer goes. Near copies, which have little text of their own,
+    don't count as surroundings, so copied documents stay. Lines of fewer than
+    ``least_tokens`` tokens stay as well.
 
     Returns every input row with all its columns, the text without the dropped
     lines (a text may become empty; NULL stays NULL), and ``n_dropped_lines``,
@@ -76,16 +101,22 @@ def drop_recurring_lines(
     lines; rows without an id lose none.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    lines = source.select("id", F.xxhash64("text").alias("digest"), F.posexplode(_parsed_lines(F.col("text"))).alias("at", "line"))
-    lines = lines.where(F.col("line.size") >= least_tokens)
-    keyed = stored(lines.select("id", "digest", "at", "line.surroundings", F.explode("line.templates").alias("template")), "lines")
-
-    places = keyed.groupBy("template", "surroundings").agg(F.count("*").alias("n"))
-    spread = places.groupBy("template").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
-    texts = keyed.select("template", "digest").distinct().groupBy("template").agg(F.count("*").alias("texts"))
-    spread = spread.join(texts.where(F.col("texts") >= least), "template")
-    recurring = stored(spread.where((F.col("different") >= least) & (2 * F.col("different") >= F.col("n"))).select("template"), "templates")
-    dropped = keyed.join(recurring, "template", "left_semi").groupBy("id").agg(F.collect_set("at").alias("at"))
+    parsed = _parsed_lines(F.col("text"), least_tokens)
+    lines = source.select("id", F.xxhash64("text").alias("digest"), F.posexplode(parsed).alias("nth", "line"))
+    lines = stored(lines.select("id", "digest", "nth", "line.*"), "lines")
+
+    keyed = lines.withColumn("template", F.explode("templates")).drop("templates")
+    texts = keyed.select("template", "digest").distinct().groupBy("template").agg(F.count("*").alias("n"))
+    shared = keyed.join(texts.where(F.col("n") >= least), "template", "left_semi")
+    shared = shared.groupBy("id", "digest", "nth").agg(
+        *(F.first(c).alias(c) for c in ("at", "size", "total", "before", "after")), F.collect_set("template").alias("templates")
+    )
+    shared = stored(shared, "shared-lines")
+
+    spread = _surroundings(shared).distinct().groupBy("template").agg(F.count("*").alias("different"))
+    recurring = stored(spread.where(F.col("different") >= least).select("template"), "templates")
+    found = shared.select("id", "at", F.explode("templates").alias("template")).join(recurring, "template", "left_semi")
+    dropped = found.groupBy("id").agg(F.collect_set("at").alias("at"))
 
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = rows.join(dropped, "id", "left")
