@@ -18,30 +18,40 @@ from vitalis.llm.queries import held_out, tokenizer_file
 from vitalis.session import stored
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with a ``row_key`` each, stored so that it never changes; ids may be NULL or repeat."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no learned language is recognised."""
     model = learn_languages(docs.where(~held_out()))
-    known = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi")
+    keyed = with_row_keys(docs)
+    known = identify_languages(keyed, model, id_col="row_key").where(F.col("lang_pred") != UNDETERMINED)
+    return keyed.join(known.select("row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that recur across documents, and bring the character counts up to date."""
-    cleaned = drop_recurring_lines(docs)
+    cleaned = drop_recurring_lines(with_row_keys(docs), id_col="row_key")
     changed = F.when(F.col("n_dropped_lines") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", changed).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles agree to 80 percent."""
-    kept = near_duplicates(docs).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group whose five-word shingles agree to 80 percent."""
+    keyed = with_row_keys(docs)
+    groups = near_duplicates(keyed, id_col="row_key").select("row_key", "component_id")
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min_by("row_key", by_id).alias("row_key"))
+    return keyed.join(kept.select("row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold most of a benchmark item."""
-    leaks = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    keyed = with_row_keys(docs)
+    leaks = contaminated(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_key")
+    return keyed.join(leaks.select("row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
