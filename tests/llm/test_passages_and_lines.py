@@ -47,7 +47,7 @@ def test_a_single_common_seed_is_enough(table):
 
 def test_a_passage_is_found_although_earlier_documents_have_its_parts(table):
     passage = words(10, 60)
-    parts = [passage[:30], passage[25:], passage, words(11, 9), passage[:35], passage[28:], passage]
+    parts = [passage[:33], passage[22:], passage, words(11, 9), passage[:33], passage[22:], passage]
     texts = [" ".join(words(20 + i, 20) + part + words(40 + i, 20)) for i, part in enumerate(parts)]
     rows = shared_passages(table(texts)).collect()
     assert [(r.doc_id, r.source_id, r.n_words) for r in rows] == [(6, 2, 60)]
