@@ -9,6 +9,8 @@ and never removes anything it did not create.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,10 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
+# Folders written by ``stored`` inside each open ``intermediate_tables`` block, innermost last.
+_open_blocks: list[list[str]] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return the stored copy.
 
@@ -41,5 +47,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     lost executor recomputes from it rather than from the original inputs.
     """
     path = new_output_path(df.sparkSession, name)
+    if _open_blocks:
+        _open_blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables that ``stored`` writes inside the block when it ends.
+
+    The block gets a function ``keep(df, name)`` that stores a result and spares
+    it. Nothing else computed in the block may be read afterwards. Only folders
+    that the block itself wrote are removed.
+    """
+    written: list[str] = []
+    kept: list[str] = []
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        result = stored(df, name)
+        kept.append(written.pop())
+        return result
+
+    _open_blocks.append(written)
+    try:
+        yield keep
+    finally:
+        _open_blocks.pop()
+        if _open_blocks:
+            _open_blocks[-1].extend(kept)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
