@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalis.llm.byte_bpe import encode_texts
 from vitalis.llm.decontamination import contaminated
+from vitalis.llm.fill_in_middle import fill_in_middle, restored
 from vitalis.llm.language import identify_languages, learn_languages
 from vitalis.llm.line_templates import drop_recurring_lines
 from vitalis.llm.near_duplicates import near_duplicates
@@ -17,6 +19,7 @@ from vitalis.llm.quality import judge_quality
 from vitalis.llm.sharding import shard_rows
 from vitalis.llm.token_counts import count_section_tokens
 from vitalis.llm.token_files import read_token_files, write_token_files
+from vitalis.llm.vector_codes import compress_vectors
 from vitalis.session import new_output_path
 
 SHARDS = 24
@@ -98,3 +101,33 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that a document shares with an earlier one."""
     return shared_passages(documents(spark, folder))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and squared error of every usable embedding, with the error of all embeddings of its label."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    coded, codebooks = compress_vectors(embeddings, keep=["label"])
+    components = ",".join(map(str, codebooks.ravel().tolist()))
+    digits = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Form, cuts and digest of every document's fill-in-the-middle text, and of the document rebuilt from it."""
+    rebuilt = F.pandas_udf(lambda output, form: output.combine(form, restored), "string")
+    return fill_in_middle(documents(spark, folder)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(rebuilt("output", "form").cast("binary"), 256).alias("restored_sha256"),
+    )
