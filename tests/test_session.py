@@ -2,7 +2,7 @@
 
 import os
 
-from vitalis.session import intermediate_tables, stored
+from vitalis.session import discard, intermediate_tables, stored
 
 
 def _folder(df):
@@ -23,3 +23,13 @@ def test_only_kept_results_outlive_their_block(spark):
     assert sorted(r.id for r in final.collect()) == [1, 2, 4]
     assert [r.id for r in outside.orderBy("id").collect()] == [0, 1]
     assert not any(os.path.exists(path.removeprefix("file:")) for path in gone)
+
+
+def test_a_discarded_table_is_gone_at_once(spark):
+    with intermediate_tables(spark) as keep:
+        first = stored(spark.range(3), "first")
+        second = keep(first.selectExpr("id + 1 AS id"), "second")
+        folder = _folder(first)
+        discard(first)
+        assert not os.path.exists(folder.removeprefix("file:"))
+    assert second.count() == 3

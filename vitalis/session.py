@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,8 @@ def new_output_path(spark: SparkSession, name: str) -> str:
 
 # Folders written by ``stored`` inside each open ``intermediate_tables`` block, innermost last.
 _open_blocks: list[list[str]] = []
+# Folder of every stored table that is still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -50,7 +53,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     if _open_blocks:
         _open_blocks[-1].append(path)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    result = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[result] = path
+    return result
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that :func:`stored` returned, once nothing reads it any more."""
+    folder = _folders.pop(table)
+    for block in _open_blocks:
+        if folder in block:
+            block.remove(folder)
+    _remove(table.sparkSession, folder)
 
 
 @contextmanager
@@ -77,5 +96,4 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, st
         if _open_blocks:
             _open_blocks[-1].extend(kept)
         for folder in written:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            _remove(spark, folder)
