@@ -16,6 +16,7 @@ from vitalis.llm.line_templates import drop_recurring_lines
 from vitalis.llm.near_duplicates import near_duplicates
 from vitalis.llm.passages import shared_passages
 from vitalis.llm.quality import judge_quality
+from vitalis.llm.repeated_bytes import remove_repeated_bytes
 from vitalis.llm.sharding import shard_rows
 from vitalis.llm.token_counts import count_section_tokens
 from vitalis.llm.token_files import read_token_files, write_token_files
@@ -131,3 +132,9 @@ def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
         F.sha2(rebuilt("output", "form").cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document because a string of 200 bytes stands elsewhere too, and a digest of the rest."""
+    cut = remove_repeated_bytes(documents(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -7,7 +7,7 @@ per text is small and nothing is decoded into Python strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,6 +91,15 @@ def chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def span_hashes(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes any stretches of ``values`` (bytes), given their starts and ends."""
+    n = len(values)
+    total = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(_VALUES[values] * _powers(_BASE, n)[:n], out=total[1:])
+    back = _powers(pow(_BASE, -1, 2**64), n)
+    return lambda starts, ends: mix((total[ends] - total[starts]) * back[starts])
+
+
 def hashed_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> Words:
     """Hash every word of the texts that ``offsets`` mark in ``data``."""
     data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -106,11 +115,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) ->
     fresh[offsets[:-1]] = True
     starts = np.flatnonzero(inside & fresh)
     ends = np.flatnonzero(inside[:n] & (fresh[1:] | ~inside[1:])) + 1
-    total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[folded] * _powers(_BASE, n)[:n], out=total[1:])
-    back = _powers(pow(_BASE, -1, 2**64), n)
-    hashes = mix((total[ends] - total[starts]) * back[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
+    return Words(span_hashes(folded)(starts, ends), starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
 def words_of(column: pa.Array, classes: np.ndarray) -> Iterator[tuple[int, Words]]:
