@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -206,3 +207,43 @@ def test_regression_job_writes_its_reports(spark, caplog):
     assert len(history) == history[0]["total_iterations"] + 1
     assert spark.read.parquet(f"{root}/training_metrics").count() == 1
     assert LinearRegressionModel.load(f"{root}/model").numFeatures == 4
+
+
+def _keyed_training(spark):
+    rows = R.prepared_rows(spark, data_dir("sf0.01")).filter(F.col("is_train"))
+    pdf = rows.select("record_id", "label", feat.as_array("features").alias("raw"), feat.as_array("norm_features").alias("normalised")).toPandas()
+    folds = np.array([int(hashlib.md5(f"fold:{i}".encode()).hexdigest()[0], 16) % 4 for i in pdf["record_id"]])
+    return pdf, folds
+
+
+def test_tuning_equals_fits_on_the_rows_themselves(spark):
+    results = R.regression_tuning(spark, data_dir("sf0.01")).collect()
+    assert len(results) == 12 and sum(r.chosen for r in results) == 1
+    assert min(results, key=lambda r: r.cv_rmse).chosen
+    pdf, folds = _keyed_training(spark)
+    y = pdf["label"].to_numpy(dtype=float)
+    for r in results:
+        x, squared = np.array(pdf[r.features].tolist()), 0.0
+        for k in range(4):
+            w, b = elastic_net(x[folds != k], y[folds != k], r.penalty, r.l1_share)
+            squared += ((y - x @ w - b)[folds == k] ** 2).sum()
+        assert r.cv_rmse == pytest.approx(math.sqrt(squared / len(y)), rel=1e-6), r
+
+
+def test_missing_life_is_estimated_by_the_direct_solution(spark, training, scratch):
+    raw = spark.read.parquet(f"{data_dir('sf0.01')}/vital_records.parquet")
+    known = ["Male", "All Groups"]
+    added = [(1, "2000", "800", "n/a", *known), (1, "2000", "800", "n/a", *known), (2, "2000", "800", None, *known), (3, "2000", "800", "NaN", *known),
+             (4, "2000", "800", "-", "Male", "Nobody"), (5, "20O0", "800", "-", *known), (6, "2000", "NaN", "-", *known), (7, "2000", "800", "-", None, "All Groups"),
+             (8, "2000", "800", "75", *known)]
+    made_up = spark.createDataFrame(added, "record_id long, year string, death_rate string, life_expectancy string, sex string, race string")
+    raw.unionByName(made_up.withColumn("record_id", -F.col("record_id")), allowMissingColumns=True).write.parquet(f"{scratch}/vital_records.parquet")
+    got = [tuple(r) for r in R.estimate_missing_life(spark, scratch).where("record_id < 0").orderBy(F.desc("record_id")).collect()]
+    assert [r[0] for r in got] == [-1, -1, -2, -3, -4]
+    assert got[4][4] is None
+    index = {(r.column_name, r.value): r.idx for r in R.category_index(spark, data_dir("sf0.01")).collect()}
+    x = np.array([2000, 800, index["sex", "Male"], index["race", "All Groups"]])
+    w, b = elastic_net(training[2], training[0])
+    for r in got[:4]:
+        assert r[1:4] == (2000.0, "All Groups", "Male")
+        assert r[4] == pytest.approx(w @ x / np.linalg.norm(x) + b, rel=1e-3)

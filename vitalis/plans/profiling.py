@@ -10,14 +10,13 @@ NULL category is a group of its own.
 from __future__ import annotations
 
 import logging
-import unicodedata
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalis.functions import is_number
 from vitalis.operators import chartdata, outliers, stats
+from vitalis.operators.categories import united_spellings
 from vitalis.operators.clean import clean_vital_records
 from vitalis.operators.ordering import preview, sort_by_keys
 from vitalis.plans.ingest import write_clean_records
@@ -479,23 +478,6 @@ def _sums_per_spelling(clean: DataFrame) -> DataFrame:
     )
 
 
-def _folded(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: unicodedata.normalize("NFC", text).strip().lower(), na_action="ignore")
-
-
-def united_spellings(spelled: DataFrame) -> DataFrame:
-    """Race and sex with their spelling variants united and the codes F and M read as Female and Male.
-
-    Categories come out in lower case, composed Unicode form and without
-    surrounding white space. Spark has no function for the composed form, so they
-    go through pandas; sum records up per spelling before calling this.
-    """
-    fold = F.pandas_udf(_folded, "string")
-    folded = spelled.withColumns({"race": fold("race"), "sex": fold("sex")})
-    sex = F.when(F.col("sex") == "f", "female").when(F.col("sex") == "m", "male").otherwise(F.col("sex"))
-    return folded.withColumn("sex", sex)
-
-
 def sex_code_mapping(spark: SparkSession, base: str) -> DataFrame:
     """Rows and means per race and sex, with spelling variants united and F and M read as Female and Male."""
     return united_spellings(_sums_per_spelling(clean_rows(spark, base))).groupBy("race", "sex").agg(

@@ -11,14 +11,19 @@ L1 share 0.8, standardised, at most 20 iterations) is fitted on them.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalis.functions import is_decimal_literal, read_float
 from vitalis.operators import features as feat
 from vitalis.operators import regression as reg
+from vitalis.operators.moments import Moments, fit_from_moments, moments_by
 from vitalis.session import new_output_path, stored
 from vitalis.sources.tables import vital_records
 
@@ -34,6 +39,11 @@ L1_RATIO = 0.8
 # Parameters of the fit run to convergence, for exact comparison.
 CONVERGED_MAX_ITER = 1000
 CONVERGED_TOL = 1e-14
+# Settings that tuning compares, and the folds of its cross-validation.
+FEATURE_SETS = {"normalised": "norm_features", "raw": "features"}
+PENALTIES = [0.03, 0.3, 3.0]
+L1_SHARES = [0.2, 0.8]
+FOLDS = 4
 
 
 def indexed_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -232,3 +242,97 @@ def test_metrics(spark: SparkSession, base: str) -> DataFrame:
     rows = stored_rows(spark, base)
     model = _fit(rows.filter(F.col("is_train")))
     return reg.fit_metrics(model, rows.filter(~F.col("is_train")))
+
+
+def _save_scorer(indexer: StringIndexerModel, model: LinearRegressionModel, root: str) -> None:
+    """Keep all that scoring new rows takes: the category indexes and the model."""
+    indexer.write().save(f"{root}/category_indexes")
+    reg.save_model(model, f"{root}/model")
+
+
+def fold_of(key: str) -> F.Column:
+    """The fold of a row by its key: the first hex digit of md5('fold:<key>'), modulo the number of folds."""
+    digit = F.substring(F.md5(F.concat(F.lit("fold:"), F.col(key).cast("string"))), 1, 1)
+    return F.conv(digit, 16, 10).cast("int") % FOLDS
+
+
+def cross_validate(train: DataFrame, label: str = "label", key: str = "record_id") -> list[tuple[str, float, float, float]]:
+    """The root mean squared error of every setting, each row predicted by the fit without its fold.
+
+    One pass adds up the moments of each fold; fits and errors need no rows.
+    """
+    variables = [[*(feat.as_array(c)[i] for i in range(len(FEATURES))), F.col(label)] for c in FEATURE_SETS.values()]
+    folds = moments_by(train, fold_of(key), variables)
+    results = []
+    for name, by_fold in zip(FEATURE_SETS, folds):
+        if not by_fold:
+            continue
+        total = reduce(Moments.__add__, by_fold.values())
+        for penalty in PENALTIES:
+            for share in L1_SHARES:
+                errors = (
+                    held.squared_error(*fit_from_moments(total - held if len(by_fold) > 1 else total, penalty, share))
+                    for held in by_fold.values()
+                )
+                results.append((name, penalty, share, math.sqrt(max(sum(errors), 0.0) / total.n)))
+    return results
+
+
+def regression_tuning(spark: SparkSession, base: str) -> DataFrame:
+    """Cross-validated error of every choice of features, penalty and L1 share; the best one is refitted and saved.
+
+    Writes the model with its category indexes, and its error on the test rows
+    (``test_metrics``), to one new folder.
+    """
+    rows = stored(feat.keyed_split(feat.regression_rows(vital_records(spark, base)), "record_id"), "regression_rows")
+    indexer, indexed = feat.index_categories(rows, CATEGORIES)
+    rows = vectorize(indexed)
+    train, test = rows.filter(F.col("is_train")), rows.filter(~F.col("is_train"))
+    results = cross_validate(train)
+    schema = "features string, penalty double, l1_share double, cv_rmse double, chosen boolean"
+    if not results:
+        return spark.createDataFrame([], schema)
+    best = min(results, key=lambda r: r[3])
+    model = _fit(train, FEATURE_SETS[best[0]], reg=best[1], l1_ratio=best[2], max_iter=CONVERGED_MAX_ITER, tol=CONVERGED_TOL)
+    root = new_output_path(spark, "tuned_regression")
+    _save_scorer(indexer, model, root)
+    reg.fit_metrics(model, test).write.parquet(f"{root}/test_metrics")
+    log.info("best setting %s, test metrics %s, kept at %s", best, spark.read.parquet(f"{root}/test_metrics").first(), root)
+    return spark.createDataFrame([(*r, r is best) for r in results], schema)
+
+
+def rows_without_life(raw: DataFrame) -> DataFrame:
+    """Records that lack a usable life expectancy but have all that predicts one; repeats are kept."""
+    usable = F.col("race").isNotNull() & F.col("sex").isNotNull() & ~is_decimal_literal("life_expectancy")
+    usable = usable & is_decimal_literal("year") & is_decimal_literal("death_rate")
+    return raw.filter(usable).select(
+        "record_id", read_float("year").alias("year"), read_float("death_rate").alias("death_rate"), "race", "sex"
+    )
+
+
+def score_with_saved(rows: DataFrame, root: str) -> DataFrame:
+    """Add the ``prediction`` of the saved model under ``root``; NULL for a race or sex that it doesn't know."""
+    indexer = StringIndexerModel.load(f"{root}/category_indexes").setHandleInvalid("keep")
+    model = LinearRegressionModel.load(f"{root}/model")
+    scored = reg.predict(model, vectorize(indexer.transform(rows)))
+    known = F.lit(True)
+    for column, labels in zip(indexer.getOutputCols(), indexer.labelsArray):
+        known = known & (F.col(column) < len(labels))
+    return scored.withColumn("prediction", F.when(known, F.col("prediction")))
+
+
+def estimate_missing_life(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated life expectancy of the records delivered without a usable one.
+
+    Fits and saves the model with its category indexes, then scores with the
+    saved copy and writes the estimates.
+    """
+    raw = vital_records(spark, base)
+    rows = stored(feat.keyed_split(feat.regression_rows(raw), "record_id"), "regression_rows")
+    indexer, indexed = feat.index_categories(rows, CATEGORIES)
+    model = _fit(vectorize(indexed).filter(F.col("is_train")), max_iter=CONVERGED_MAX_ITER, tol=CONVERGED_TOL)
+    root = new_output_path(spark, "missing_life")
+    _save_scorer(indexer, model, root)
+    estimates = score_with_saved(rows_without_life(raw), root)
+    estimates.select("record_id", "year", "race", "sex", "prediction").write.parquet(f"{root}/estimates")
+    return spark.read.parquet(f"{root}/estimates")

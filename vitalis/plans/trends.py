@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalis.operators.categories import united_spellings
 from vitalis.operators.clean import clean_vital_records
-from vitalis.plans.profiling import united_spellings
 from vitalis.sources.tables import areas, vital_records
 
 # Years on either side that a year is compared with, and deviations that make a fall a shock.
