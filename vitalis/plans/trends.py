@@ -1,12 +1,15 @@
-"""Trends that correct for who reported: population weights, and sudden falls against nearby years."""
+"""Trends that correct for who reported, sudden falls against nearby years, and turning points."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalis.operators.categories import united_spellings
 from vitalis.operators.clean import clean_vital_records
+from vitalis.operators.segments import best_periods
 from vitalis.sources.tables import areas, vital_records
 
 # Years on either side that a year is compared with, and deviations that make a fall a shock.
@@ -48,6 +51,13 @@ def population_weighted_trend(spark: SparkSession, base: str) -> DataFrame:
     return trend.select("level", "region", "year", "areas", "mean_life", "mean_rate")
 
 
+def _yearly_lives(spark: SparkSession, base: str) -> DataFrame:
+    """Mean life expectancy per year, race and sex, with spelling variants united."""
+    rows = _dated_rows(spark, base).where(~F.isnan("life_expectancy"))
+    spelled = rows.groupBy("race", "sex", "year").agg(F.sum("life_expectancy").alias("life"), F.count(F.lit(1)).alias("rows"))
+    return united_spellings(spelled).groupBy("race", "sex", "year").agg((F.sum("life") / F.sum("rows")).alias("mean_life"))
+
+
 def mortality_shocks(spark: SparkSession, base: str) -> DataFrame:
     """Years in which a group's life expectancy fell far below the years around it, as in an epidemic.
 
@@ -57,9 +67,7 @@ def mortality_shocks(spark: SparkSession, base: str) -> DataFrame:
     sides are not judged. A shock's shortfall exceeds the mean shortfall of the
     group's judged years by more than two sample deviations.
     """
-    rows = _dated_rows(spark, base).where(~F.isnan("life_expectancy"))
-    spelled = rows.groupBy("race", "sex", "year").agg(F.sum("life_expectancy").alias("life"), F.count(F.lit(1)).alias("rows"))
-    yearly = united_spellings(spelled).groupBy("race", "sex", "year").agg((F.sum("life") / F.sum("rows")).alias("mean_life"))
+    yearly = _yearly_lives(spark, base)
 
     # One row per group and year from here on.
     group = Window.partitionBy("race", "sex")
@@ -77,3 +85,28 @@ def mortality_shocks(spark: SparkSession, base: str) -> DataFrame:
     usual = F.avg("shortfall").over(group) + SHOCK_SIGMAS * F.stddev_samp("shortfall").over(group)
     shocks = judged.withColumn("usual", usual).where("shortfall > usual")
     return shocks.select("race", "sex", "year", "mean_life", "expected_life", "shortfall")
+
+
+def _periods(yearly: pd.DataFrame) -> pd.DataFrame:
+    """The periods of one group's yearly series, with the line of each."""
+    yearly = yearly.sort_values("year")
+    year, life = yearly["year"].to_numpy(), yearly["mean_life"].to_numpy()
+    rows = []
+    for first, last in best_periods(year.astype(float), life):
+        here = slice(first, last + 1)
+        centre = year[here].mean()
+        slope, level = np.polyfit(year[here] - centre, life[here], 1)
+        ends = (slope * (year[k] - centre) + level for k in (first, last))
+        rows.append((yearly["race"].iloc[0], yearly["sex"].iloc[0], year[first], year[last], *ends))
+    return pd.DataFrame(rows, columns=["race", "sex", "from_year", "to_year", "start_life", "end_life"])
+
+
+def trend_breaks(spark: SparkSession, base: str) -> DataFrame:
+    """Periods of steady change in each group's life expectancy, so that turning points get a date.
+
+    A group (race and sex, spelling variants united) has one value per year, so
+    its series is short whatever the number of records. It is split where
+    straight lines fit best, with a price for every further period.
+    """
+    schema = "race string, sex string, from_year int, to_year int, start_life double, end_life double"
+    return _yearly_lives(spark, base).groupBy("race", "sex").applyInPandas(_periods, schema)
