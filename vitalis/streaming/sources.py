@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalis.sources.tables import CORRECTIONS_SCHEMA, CSV_LINES_SCHEMA, VITAL_RECORDS_SCHEMA
+from vitalis.sources.tables import CORRECTIONS_SCHEMA, CSV_LINES_SCHEMA, SUBMISSIONS_SCHEMA, VITAL_RECORDS_SCHEMA
 
 
 def landing_stream(
@@ -37,3 +37,8 @@ def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 def correction_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Cell corrections as they land."""
     return landing_stream(spark, path, CORRECTIONS_SCHEMA, max_files_per_trigger)
+
+
+def submission_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Descriptions of delivered files as they land."""
+    return landing_stream(spark, path, SUBMISSIONS_SCHEMA, max_files_per_trigger)
