@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from vitalis.llm.byte_bpe import byte_bpe, encode_texts
+from vitalis.llm import token_files
+from vitalis.llm.byte_bpe import ByteBpe, byte_bpe, encode_texts
 from vitalis.llm.token_counts import attribute_tokens, count_section_tokens
 from vitalis.llm.token_files import pack, pieces, read_token_files, unpack, write_token_files
 
@@ -32,7 +33,7 @@ def test_a_tree_of_any_depth_gives_the_library_encoding(text, leaf):
 @given(texts)
 def test_pieces_give_the_library_encoding(text):
     whole = Tokenizer.from_file(WORDS).encode(text, add_special_tokens=False).ids if text else []
-    assert pieces(WORDS).encode(text).tolist() == whole
+    assert pieces(WORDS).encode(text.encode()).tolist() == whole
 
 
 @given(st.lists(st.integers(0, 2**32 - 1)))
@@ -46,6 +47,22 @@ def test_encoded_texts_decode_to_themselves(table):
     assert [r.n_tokens for r in rows] == [len(r.ids) for r in rows]
 
 
+def test_ordinary_texts_are_joined_from_leaves(monkeypatch):
+    bpe = byte_bpe(RANKS)
+    text = " ".join(f"word{i}, and more" for i in range(200))
+    whole, joined = bpe.encode(text, len(text)), []
+    join = ByteBpe._join
+    monkeypatch.setattr(ByteBpe, "_join", lambda self, *parts: joined.append(parts) or join(self, *parts))
+    assert bpe.encode(text) == whole and len(joined) > 4
+
+
+def test_words_in_use_survive_a_clearing_out(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 4)
+    known, library = pieces(WORDS), Tokenizer.from_file(WORDS)
+    for text in ["one two three", "one four", "five one six seven", "One two."] * 3:
+        assert known.encode(text.encode()).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_a_crossing_token_counts_where_most_of_it_lies():
     counts, crossing = attribute_tokens(np.array([2, 5, 9, 10]), np.array([3, 7, 10]))
     assert counts.tolist() == [1, 2, 1] and crossing.tolist() == [0, 2, 0]

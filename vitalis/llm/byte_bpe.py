@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of a leaf, and of the first window tried on each side of a border.
-LEAF, WINDOW = 1 << 16, 64
+LEAF, WINDOW = 512, 64
 
 
 class ByteBpe:

@@ -11,10 +11,11 @@ written and read through Spark on any file system.
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 
 from vitalis.session import new_output_path
 
-#: Pieces, and words, whose ids a worker remembers before it starts afresh.
+#: Pieces, and words, whose ids a worker remembers; beyond half of them, those not seen again are forgotten.
 REMEMBERED = 600_000
 
 _CODES = np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3
@@ -65,8 +66,26 @@ class _Letters(dict):
         return self[letter]
 
 
-class _Pieces(dict):
-    """Ids of pieces of text between white space, encoded when first asked for.
+class _Remembered(dict):
+    """Ids of texts that are computed when first asked for; the ones in use survive a clearing out."""
+
+    def __init__(self, compute: Callable[[str | bytes], bytes]):
+        self._compute = compute
+        self._older: dict[str | bytes, bytes] = {}
+
+    def __missing__(self, text: str | bytes) -> bytes:
+        ids = self._older.get(text)
+        self[text] = ids = self._compute(text) if ids is None else ids
+        return ids
+
+    def clear_out(self) -> None:
+        if len(self) > REMEMBERED // 2:
+            self._older = dict(self)
+            self.clear()
+
+
+class _Pieces:
+    """Ids of the pieces of a text between white space.
 
     The tokenizer drops white space and never merges across it, so a text's ids
     are those of its pieces one after another. Most pieces are one word and
@@ -76,31 +95,24 @@ class _Pieces(dict):
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._letters = _Letters(tokenizer)
-        self._words: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        word = piece.rstrip(".,;:!?|")
-        spelled = [self._letters[c] for c in word] if word.isalpha() and is_normalized("NFC", word) else [None]
-        if None not in spelled:
-            ids = self._word("".join(spelled)) + (self[piece[len(word) :]] if len(word) < len(piece) else b"")
-        else:
-            normal = self._tokenizer.normalizer.normalize_str(piece)
-            ids = b"".join(self._word(word) for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
-        self[piece] = ids
-        return ids
-
-    def _word(self, word: str) -> bytes:
-        ids = self._words.get(word)
-        if ids is None:
-            ids = np.array([token.id for token in self._tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
-            self._words[word] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        for known in (self, self._words):
-            if len(known) > REMEMBERED:
-                known.clear()
-        return np.frombuffer(b"".join(map(self.__getitem__, re.findall(r"[^\t-\r ]+", text))), dtype="<u4")
+        self._words = _Remembered(lambda word: array("I", [token.id for token in tokenizer.model.tokenize(word)]).tobytes())
+        self._pieces = _Remembered(self._piece)
+
+    def _piece(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        word = text.rstrip(punctuation)
+        if word.isalpha() and (word.isascii() or is_normalized("NFC", word)):
+            spelled = [word.lower()] if word.isascii() else [self._letters[c] for c in word]
+            if None not in spelled:
+                return self._words["".join(spelled)] + (self._pieces[text[len(word) :].encode()] if len(word) < len(text) else b"")
+        normal = self._tokenizer.normalizer.normalize_str(text)
+        return b"".join(self._words[word] for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    def encode(self, text: bytes) -> np.ndarray:
+        """Token ids of a text in UTF-8."""
+        self._pieces.clear_out()
+        self._words.clear_out()
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, text.split())), dtype="<u4")
 
 
 @lru_cache(maxsize=2)
@@ -115,7 +127,8 @@ def _encode(tokenizer_file: str, end_id: int):
         for whole in batches:
             for at in range(0, len(whole), 512):
                 batch = whole.slice(at, 512)
-                rows = [np.append(known.encode(text.as_py() or ""), np.uint32(end_id)) for text in batch.column(1)]
+                texts = (text.as_buffer().to_pybytes() if text.is_valid else b"" for text in batch.column(1))
+                rows = [np.append(known.encode(text), np.uint32(end_id)) for text in texts]
                 width = "<u2" if all(row.max() < 1 << 16 for row in rows) else "<u4"
                 ids = pa.array([row.astype(width).tobytes() for row in rows], pa.binary())
                 sizes = pa.array([len(row) for row in rows], pa.int64())
