@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from vitalis.llm.words import chunks
 
-#: Bound on the labelled text a language is learned from: documents, and characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 60, 400
+#: Bound on the labelled text a language is learned from: documents, and characters of all of them.
+SAMPLE_DOCS, SAMPLE_CHARS = 100, 30_000
 #: Letters with a symbol of their own, and symbols that all other letters share.
 OWN_LETTERS, SHARED = 100, 8
 #: Letters read in one go; phrases end at this length at the latest.
@@ -128,8 +128,8 @@ class LanguageModel:
         ends = np.cumsum(pieces)
         return (sums[:, ends] - sums[:, ends - pieces]).T
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """Language and score of each text.
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
+        """Language, score, and phrases per letter of each text.
 
         The score is the share of phrases that the winner saves against the
         runner-up, or against single letters if only one language is known.
@@ -140,42 +140,55 @@ class LanguageModel:
         out = []
         for symbols, known, row in zip(read, lettered, counts):
             if not known:
-                out.append((UNDETERMINED, 0.0))
+                out.append((UNDETERMINED, 0.0, 1.0))
                 continue
             best = int(np.argmin(row))
             others = np.delete(row, best)
             second = int(others.min()) if len(others) else len(symbols)
-            out.append((self.languages[best], max(0.0, 1 - int(row[best]) / max(second, 1))))
+            out.append((self.languages[best], max(0.0, 1 - int(row[best]) / max(second, 1)), int(row[best]) / len(symbols)))
         return out
 
 
 def learn_languages(
-    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    labelled: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    sample_docs: int = SAMPLE_DOCS,
+    sample_chars: int = SAMPLE_CHARS,
 ) -> LanguageModel:
     """Learn from a bounded sample of labelled rows, picked by a hash of their id.
 
-    Rows whose id, text or language is NULL are not used.
+    Per language these are whole texts, ``sample_docs`` at most, with at most
+    ``sample_chars`` characters together; texts over a tenth of that are passed over. Rows
+    whose id, text or language is NULL are not used.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = rows.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS)
-    excerpts = rows.join(F.broadcast(picked.select("id", "lang")), ["id", "lang"]).select("id", "lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
+    sized = rows.select("id", "lang", F.char_length("text").alias("size")).where(F.col("size").between(1, sample_chars // 10))
+    picked = sized.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
+    picked = picked.withColumn("total", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))).where(F.col("total") <= sample_chars)
+    excerpts = rows.join(F.broadcast(picked.select("id", "lang", "size")), ["id", "lang"]).where(F.char_length("text") == F.col("size"))
     samples: dict[str, list[str]] = {}
-    for row in sorted(excerpts.collect()):
+    for row in sorted(excerpts.select("id", "lang", "text").collect()):
         samples.setdefault(row.lang, []).append(row.text)
     return LanguageModel(samples)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of every whole text: the id column, ``lang_pred`` and ``score`` (0 to 1).
+    """The language of every whole text: the id column, ``lang_pred``, ``score`` (0 to 1) and ``phrases_per_letter``.
+
+    The more phrases a text needs, the less it is like the language found; text
+    in none of the learned languages needs many.
 
     A text that is NULL or has no letter, and every text when no language is
-    known, is ``und`` with score 0. Equal phrase counts go to the first language
+    known, is ``und`` with score 0 and one phrase per letter. Rows that repeat an id are
+    read one by one. Equal phrase counts go to the first language
     in alphabetical order. Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema[id_col].dataType
-    schema = T.StructType([T.StructField(id_col, kind), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([T.StructField(id_col, kind), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("phrases_per_letter", T.DoubleType())])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,8 +196,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
             sizes = np.cumsum([0, *(len(text or "") + SEGMENT for text in texts)])
             found = [x for first, last in chunks(sizes) for x in shared.value.predict(texts[first:last])]
             if found:
-                languages, scores = zip(*found)
-                columns = [batch.column(0), pa.array(languages), pa.array(scores, pa.float64())]
+                languages, scores, phrases = zip(*found)
+                columns = [batch.column(0), pa.array(languages), pa.array(scores, pa.float64()), pa.array(phrases, pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.select(id_col, text_col).mapInArrow(identify, schema)
