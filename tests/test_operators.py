@@ -358,32 +358,16 @@ def _cell_writes(spark, rows):
     return cells.writes(df, "ts", cells.RECORD, "id")
 
 
-def test_cell_table_started_small_is_folded_as_it_grows(spark, scratch):
+def test_cells_are_merged_from_all_batches_and_a_replay_changes_nothing(spark, scratch):
     table = f"{scratch}/cells"
-    assert cells.read_cells(spark, table).count() == 0
-    for n, seen in ((1, 1), (4, 4), (16, 16), (2, 16)):
-        cells.upsert(spark, table, _cell_writes(spark, [(i, f"A{i}", float(i), None, 1) for i in range(n)]))
-        assert cells.read_cells(spark, table).count() == seen
-    versions = spark.read.parquet(f"{table}/versions").orderBy("version").collect()
-    assert [v.cells for v in versions] == [1, 4, 16]
-
-
-def test_interrupted_fold_loses_no_cell(spark, scratch, monkeypatch):
-    table = f"{scratch}/cells"
-    cells.upsert(spark, table, _cell_writes(spark, [(1, "A", 70.0, 900.0, 1)]))
-    later = _cell_writes(spark, [(2, "A", 71.0, None, 2), (3, "B", 60.0, None, 2)])
-
-    def lost(*_):
-        raise RuntimeError("lost")
-
-    with monkeypatch.context() as broken:
-        broken.setattr(cells, "_start_version", lost)
-        with pytest.raises(RuntimeError, match="lost"):
-            cells.upsert(spark, table, later)
-    for _ in range(2):
+    first = _cell_writes(spark, [(1, "A", 70.0, 900.0, 1)])
+    later = _cell_writes(spark, [(2, "A", 71.0, None, 2), (3, "B", 60.0, None, 2), (4, "C", None, 5.0, 2)])
+    batches = [(0, first.where("false"), {}), (1, first, {"A": (70.0, 900.0)})]
+    batches += [(n, later, {"A": (71.0, 900.0), "B": (60.0, None)}) for n in (2, 2, 3)]
+    for n, writes, expected in batches:
+        cells.merge(writes).write.mode("overwrite").parquet(f"{table}/batch={n}")
         got = {r.area_code: (r.life_expectancy, r.death_rate) for r in cells.read_cells(spark, table).collect()}
-        assert got == {"A": (71.0, 900.0), "B": (60.0, None)}
-        cells.upsert(spark, table, later)  # the update is repeated after the failure
+        assert got == expected
 
 
 def test_order_of_writes_at_one_time(spark):

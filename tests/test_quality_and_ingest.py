@@ -59,18 +59,14 @@ def test_applying_corrections_again_changes_nothing(spark, scratch):
     from vitalis.sources.tables import corrections, vital_records
 
     base = data_dir("odd")
-    table = f"{scratch}/cells"
-    cells.upsert(spark, table, I.record_writes(vital_records(spark, base)))
-    cells.upsert(spark, table, I.correction_writes(corrections(spark, base)))
-    once = cells.read_cells(spark, table).collect()
-    cells.upsert(spark, table, I.correction_writes(corrections(spark, base)))
-    twice = cells.read_cells(spark, table).collect()
-    assert_same_rows(twice, once, rel=0.0)
+    records, fixes = I.record_writes(vital_records(spark, base)), corrections(spark, base)
+    I.merge_corrections(records, fixes).write.parquet(f"{scratch}/once")
+    table = spark.read.parquet(f"{scratch}/once")
+    once = cells.current_cells(table).collect()
+    assert_same_rows(cells.current_cells(I.merge_corrections(table, fixes)).collect(), once, rel=0.0)
     # The same writes merged in the other order give the same cells.
-    other = f"{scratch}/cells_reversed"
-    cells.upsert(spark, other, I.correction_writes(corrections(spark, base)))
-    cells.upsert(spark, other, I.record_writes(vital_records(spark, base)))
-    assert_same_rows(cells.read_cells(spark, other).collect(), once, rel=0.0)
+    fixed_first = cells.merge(I.correction_writes(fixes)).unionByName(records)
+    assert_same_rows(cells.current_cells(cells.merge(fixed_first)).collect(), once, rel=0.0)
 
 
 def test_validation_tables_split_valid_and_failing_rows(spark):

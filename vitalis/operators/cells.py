@@ -7,20 +7,16 @@ a record, then the larger id wins. The merge is an aggregate of ``max_by``
 over that order, which makes it associative and idempotent: merging the same
 writes twice, in any batches, in any order, gives the same cells.
 
-The stored table relies on that. An update only adds folded writes, and a
-reader merges what is there, so a failed or repeated update can neither lose
-nor double a value. Once the added writes outnumber the cells, all are folded
-into a new folder.
+A stream relies on that: it writes the folded writes of each micro-batch to a
+folder of their own, and a reader merges them.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CELL = ["area_code", "year", "race", "sex"]
@@ -34,7 +30,6 @@ WRITES_SCHEMA = (
     "life_expectancy double, life_expectancy_order decimal(38,0), "
     "death_rate double, death_rate_order decimal(38,0), updated_at timestamp"
 )
-VERSIONS_SCHEMA = "version long, folder string, cells long"
 
 
 def _order(ts: str, kind: int, id_col: str) -> F.Column:
@@ -83,63 +78,6 @@ def current_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def _latest_version(spark: SparkSession, table_path: str) -> Row | None:
-    """Number, folder and cells of the table's current version; None before the first write."""
-    try:
-        versions = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{table_path}/versions")
-        return versions.orderBy(F.desc("version")).first()
-    except AnalysisException:
-        return None
-
-
-def _stored_writes(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(WRITES_SCHEMA).parquet(folder)
-
-
-def _start_version(spark: SparkSession, table_path: str, version: int, folded: DataFrame) -> None:
-    """Write folded cells to a new folder, then name it as the table's current one."""
-    folder = f"cells-{uuid.uuid4().hex}"
-    folded.write.parquet(f"{table_path}/{folder}")
-    count = _stored_writes(spark, f"{table_path}/{folder}").count()
-    row = spark.createDataFrame([(version, folder, count)], VERSIONS_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(f"{table_path}/versions")
-
-
-def fold(spark: SparkSession, table_path: str) -> None:
-    """Merge all stored writes of the table into a new version with one row per cell.
-
-    ``upsert`` does this by itself when it pays. Older versions stay for the
-    readers that still use them; together they hold at most about twice as many
-    rows as were ever added. Nothing reads them afterwards.
-    """
-    latest = _latest_version(spark, table_path)
-    if latest:
-        writes_df = _stored_writes(spark, f"{table_path}/{latest.folder}")
-        _start_version(spark, table_path, latest.version + 1, merge(writes_df))
-
-
-def upsert(spark: SparkSession, table_path: str, new_writes: DataFrame) -> None:
-    """Merge new writes into the cell table stored at ``table_path``; one writer at a time.
-
-    The writes are folded per cell (a partial aggregate, so a hot cell costs
-    nothing extra) and added to the current version, so an update costs what it
-    brings, whatever the size of the table. A table with more added rows than
-    cells is folded, which doubles the cost of its updates at most.
-    """
-    fresh = merge(new_writes)
-    latest = _latest_version(spark, table_path)
-    if latest is None:
-        _start_version(spark, table_path, 1, fresh)
-        return
-    folder = f"{table_path}/{latest.folder}"
-    fresh.write.mode("append").parquet(folder)
-    if _stored_writes(spark, folder).count() > 2 * latest.cells:
-        fold(spark, table_path)
-
-
 def read_cells(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored cell table as reported; empty before the first write."""
-    latest = _latest_version(spark, table_path)
-    if latest is None:
-        return current_cells(spark.createDataFrame([], WRITES_SCHEMA))
-    return current_cells(merge(_stored_writes(spark, f"{table_path}/{latest.folder}")))
+    """The reported cell table, merged from all folded writes stored under ``table_path``."""
+    return current_cells(merge(spark.read.schema(WRITES_SCHEMA).parquet(table_path)))

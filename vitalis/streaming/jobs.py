@@ -189,12 +189,14 @@ def start_cell_upsert(
     """Merge arriving records and corrections into the cell table at ``table``.
 
     Each write carries its own time, so a write that arrives after a later
-    one never overrides it, and repeated input merges to the same cells.
+    one never overrides it, and repeated input merges to the same cells. The
+    folded writes of a micro-batch have a folder named after it, which a replay
+    writes again; ``cells.read_cells`` merges them all.
     """
     incoming = record_writes(records).unionByName(correction_writes(corrections))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        cells.upsert(batch.sparkSession, table, batch)
+        cells.merge(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     writer = incoming.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now, interval).start()
