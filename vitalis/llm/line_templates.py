@@ -1,9 +1,9 @@
 """Removal of boilerplate lines by a tree of line templates.
 
 A line's path in the tree is its number of tokens and its leading tokens. Below
-that, templates leave out every third token in turn, so lines that differ in a
-variable field (a number, a name, a date) still share one. Only DataFrame
-functions are used.
+that, templates leave out two neighbouring tokens of every four, in turn, so
+lines that differ in a variable field (a number, a full name, a date) still
+share one. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitalis.session import intermediate_tables, stored
 
 #: Leading tokens on a line's path, and the number of templates that leave out some of the others.
-LEADING, TEMPLATES = 3, 3
+LEADING, TEMPLATES = 3, 4
 #: Percent of a document's tokens that must stand outside shared lines, or it is a near copy of others.
 OWN = 20
 
@@ -36,11 +36,18 @@ def _path(tokens: Column) -> Column:
 
 
 def _templates(tokens: Column) -> Column:
+    """Hashes of the line without two tokens of every four; any two neighbours are missing from one of them.
+
+    A template that would leave nothing but the leading tokens is no proof and
+    is left out, unless only one token follows these.
+    """
+
     def without(k: int) -> Column:
-        kept = F.filter(tokens, lambda _, i: (i < LEADING) | (i % TEMPLATES != k))
-        return F.xxhash64(F.size(tokens), F.lit(k), kept)
+        kept = F.filter(tokens, lambda _, i: (i < LEADING) | ((i + (TEMPLATES - k)) % TEMPLATES > 1))
+        proof = (F.size(kept) > LEADING) | (F.size(tokens) <= LEADING + 1)
+        return F.when(proof, F.xxhash64(F.size(tokens), F.lit(k), kept))
 
-    return F.array(*(without(k) for k in range(TEMPLATES)))
+    return F.array_compact(F.array(*(without(k) for k in range(TEMPLATES))))
 
 
 def _parsed_lines(text: Column, least_tokens: int) -> Column:
