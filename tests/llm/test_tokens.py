@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -15,8 +16,8 @@ from vitalis.llm.token_files import pack, pieces, read_token_files, unpack, writ
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-PARTS = ["a", "re", "'", "'r", "E", "'s", " ", "  ", "\n", "\t", "1", "23", "É", "中", "́", "\x1c", "\x85", "!", "😀", "İ", "Σ"]
-TEXTS = [None, "", "One line\n\n\nand another's end", "x" * 3000, " \n ", "Grüße, 中文 😀"]
+PARTS = ["a", "re", "'", "'r", "E", "'s", " ", "  ", "\n", "\t", "1", "23", "É", "中", "́", "\x1c", "\x85", "!", "😀", "İ", "Σ", "<|endoftext|>"]
+TEXTS = [None, "", "One line\n\n\nand another's end", "x" * 3000, " \n ", "Grüße, 中文 😀", "end<|endoftext|> of it"]
 texts = st.lists(st.sampled_from(PARTS), max_size=50).map("".join)
 
 
@@ -30,10 +31,12 @@ def test_a_tree_of_any_depth_gives_the_library_encoding(text, leaf):
 
 
 @settings(max_examples=300, deadline=None)
-@given(texts)
-def test_pieces_give_the_library_encoding(text):
-    whole = Tokenizer.from_file(WORDS).encode(text, add_special_tokens=False).ids if text else []
-    assert pieces(WORDS).encode(text.encode()).tolist() == whole
+@given(st.lists(texts, max_size=4))
+def test_pieces_give_the_library_encoding(several):
+    library = Tokenizer.from_file(WORDS)
+    whole = [library.encode(text, add_special_tokens=False).ids for text in several]
+    ids, sizes = pieces(WORDS).encode(pa.array([None, *several], pa.string())[1:])
+    assert ids.tolist() == sum(whole, []) and sizes.tolist() == [len(each) for each in whole]
 
 
 @given(st.lists(st.integers(0, 2**32 - 1)))
@@ -60,7 +63,15 @@ def test_words_in_use_survive_a_clearing_out(monkeypatch):
     monkeypatch.setattr(token_files, "REMEMBERED", 4)
     known, library = pieces(WORDS), Tokenizer.from_file(WORDS)
     for text in ["one two three", "one four", "five one six seven", "One two."] * 3:
-        assert known.encode(text.encode()).tolist() == library.encode(text, add_special_tokens=False).ids
+        assert known.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_slices_hold_every_row(monkeypatch):
+    monkeypatch.setattr(token_files, "SLICE", 10)
+    rows = pa.RecordBatch.from_pydict({"id": range(6), "text": ["four", None, "four", "x" * 50, "", "four"]})
+    parts = [part.column(0).to_pylist() for part in token_files.text_slices(rows)]
+    assert parts == [[0, 1, 2], [3, 4], [5]]
+    assert list(token_files.text_slices(rows[:0])) == []
 
 
 def test_a_crossing_token_counts_where_most_of_it_lies():

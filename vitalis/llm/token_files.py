@@ -15,11 +15,13 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +30,10 @@ from tokenizers import Tokenizer
 
 from vitalis.session import new_output_path
 
-#: Pieces, and words, whose ids a worker remembers; beyond half of them, those not seen again are forgotten.
-REMEMBERED = 600_000
+#: Pieces, and words, whose ids a worker remembers (150 bytes each); beyond half of them, those not seen again are forgotten.
+REMEMBERED = 1_500_000
+#: Bytes of text that are encoded at once; a longer text is encoded alone.
+SLICE = 16_000_000
 
 _CODES = np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3
 #: For each control byte, which of the four bytes of each of its four ranks are stored.
@@ -69,11 +73,11 @@ class _Letters(dict):
 class _Remembered(dict):
     """Ids of texts that are computed when first asked for; the ones in use survive a clearing out."""
 
-    def __init__(self, compute: Callable[[str | bytes], bytes]):
+    def __init__(self, compute: Callable[[str], bytes]):
         self._compute = compute
-        self._older: dict[str | bytes, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
-    def __missing__(self, text: str | bytes) -> bytes:
+    def __missing__(self, text: str) -> bytes:
         ids = self._older.get(text)
         self[text] = ids = self._compute(text) if ids is None else ids
         return ids
@@ -89,30 +93,39 @@ class _Pieces:
 
     The tokenizer drops white space and never merges across it, so a text's ids
     are those of its pieces one after another. Most pieces are one word and
-    closing marks, which are encoded apart.
+    closing marks, which are encoded apart. Special tokens that stand in a text
+    are found by the tokenizer itself.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._letters = _Letters(tokenizer)
         self._words = _Remembered(lambda word: array("I", [token.id for token in tokenizer.model.tokenize(word)]).tobytes())
         self._pieces = _Remembered(self._piece)
 
-    def _piece(self, piece: bytes) -> bytes:
-        text = piece.decode()
+    def _piece(self, text: str) -> bytes:
         word = text.rstrip(punctuation)
         if word.isalpha() and (word.isascii() or is_normalized("NFC", word)):
             spelled = [word.lower()] if word.isascii() else [self._letters[c] for c in word]
             if None not in spelled:
-                return self._words["".join(spelled)] + (self._pieces[text[len(word) :].encode()] if len(word) < len(text) else b"")
+                return self._words["".join(spelled)] + (self._pieces[text[len(word) :]] if len(word) < len(text) else b"")
+        if any(special in text for special in self._special):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         normal = self._tokenizer.normalizer.normalize_str(text)
         return b"".join(self._words[word] for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """Token ids of a text in UTF-8."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and how many of them each text has. Every distinct piece is looked up once."""
         self._pieces.clear_out()
         self._words.clear_out()
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, text.split())), dtype="<u4")
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        found = split.flatten().dictionary_encode()
+        known = pa.array([self._pieces[piece] for piece in found.dictionary.to_pylist()], pa.large_binary())
+        ids = known.take(found.indices)
+        before = np.append(0, np.cumsum(pc.binary_length(ids), dtype=np.int64)) // 4
+        starts = np.array(split.offsets)
+        return np.frombuffer(ids.buffers()[2] or b"", dtype="<u4", count=before[-1]), np.diff(before[starts - starts[0]])
 
 
 @lru_cache(maxsize=2)
@@ -121,18 +134,24 @@ def pieces(tokenizer_file: str) -> _Pieces:
     return _Pieces(Tokenizer.from_file(tokenizer_file))
 
 
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in slices of about ``SLICE`` bytes of text."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0), dtype=np.int64)
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(ends // SLICE)) + 1), len(batch)]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def _encode(tokenizer_file: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pieces(tokenizer_file)
-        for whole in batches:
-            for at in range(0, len(whole), 512):
-                batch = whole.slice(at, 512)
-                texts = (text.as_buffer().to_pybytes() if text.is_valid else b"" for text in batch.column(1))
-                rows = [np.append(known.encode(text), np.uint32(end_id)) for text in texts]
-                width = "<u2" if all(row.max() < 1 << 16 for row in rows) else "<u4"
-                ids = pa.array([row.astype(width).tobytes() for row in rows], pa.binary())
-                sizes = pa.array([len(row) for row in rows], pa.int64())
-                yield pa.RecordBatch.from_arrays([batch.column(0), sizes, ids], names=["id", "n_tokens", "ids"])
+        for batch in (part for whole in batches for part in text_slices(whole)):
+            ids, sizes = known.encode(batch.column(1))
+            ids = np.insert(ids, np.cumsum(sizes), end_id)
+            ids = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4")
+            ends = np.append(0, np.cumsum(sizes + 1)) * ids.itemsize
+            rows = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes + 1, pa.int64()), rows], names=["id", "n_tokens", "ids"])
 
     return encode
 
