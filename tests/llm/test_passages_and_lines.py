@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vitalis.llm.decontamination import contaminated
 from vitalis.llm.line_templates import drop_recurring_lines
-from vitalis.llm.passages import shared_passages
+from vitalis.llm.passages import _packed, common_seeds, shared_passages
 from vitalis.llm.sharding import shard_rows
 
 
@@ -53,6 +55,40 @@ def test_a_passage_is_found_although_earlier_documents_have_its_parts(table):
     assert [(r.doc_id, r.source_id, r.n_words) for r in rows] == [(6, 2, 60)]
 
 
+def test_copies_are_listed_with_the_first_of_them(table):
+    passage = " ".join(words(70, 60))
+    texts = [passage, f"{' '.join(words(71, 20))} {passage}", passage, passage, "one two", "one two"]
+    rows = shared_passages(table(texts)).collect()
+    assert sorted((r.doc_id, r.source_id, r.n_words) for r in rows) == [(1, 0, 60), (2, 0, 60), (3, 0, 60)]
+    repeated = table(texts).union(table(texts))
+    assert sorted(shared_passages(repeated).collect()) == sorted(rows)
+
+
+def test_what_is_sent_does_not_grow_with_the_number_of_buckets():
+    texts = pa.array([" ".join(words(i, 400)) for i in range(50)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50), pa.int64()), texts], names=["id", "text"])
+    runs_sent = 50 * (400 - 8 + 1)
+    for buckets in (1, 50, 5_000, 1_000_000):
+        sent = pa.Table.from_batches(list(_packed(8, buckets)(iter([batch]))))
+        assert sum(len(x) for x in sent["hashes"].to_pylist()) == 5 * runs_sent
+        assert sum(map(sum, sent["counts"].to_pylist())) == runs_sent
+        assert sum(map(len, sent["ids"].to_pylist())) <= min(runs_sent, 50 * buckets)
+
+
+def test_common_seeds_equal_a_plain_version():
+    pick = random.Random(5)
+    for _ in range(200):
+        one, other = ([pick.randrange(6) for _ in range(pick.randrange(12))] for _ in range(2))
+        expected = []
+        for place, seed in enumerate(one):
+            same = [i for i, x in enumerate(other) if x == seed]
+            if same:
+                expected.append((place, same[one[:place].count(seed) % len(same)]))
+        order = np.argsort(np.array(other, dtype=np.uint64), kind="stable")
+        found = common_seeds(np.array(one, dtype=np.uint64), np.array(other, dtype=np.uint64)[order], order)
+        assert sorted(zip(*(x.tolist() for x in found))) == expected
+
+
 def test_a_reordered_benchmark_item_is_found(table):
     item = words(3, 40)
     around = words(4, 30)
