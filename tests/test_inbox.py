@@ -8,7 +8,7 @@ import hashlib
 import pytest
 
 from table_rows import assert_same_rows, data_dir, duck
-from vitalis.plans.inbox import inbox_triage, triage_files
+from vitalis.plans.inbox import inbox_triage, of_waiting_size, triage_files
 from vitalis.plans.inbox_sql import INBOX_TRIAGE_SQL
 from vitalis.sources.tables import CSV_LINES_SCHEMA, INBOX_FILES_SCHEMA
 
@@ -50,3 +50,12 @@ def test_each_status_and_the_original_of_a_redelivery(spark):
         (1, "new", None), (2, "damaged", None), (3, "redelivery", 1), (4, "revision", None), (5, "new", None),
         (6, "new", None), (7, "redelivery", 6), (8, "redelivery", 80), (9, "new", None),
     ]
+
+
+def test_only_loaded_files_as_long_as_a_waiting_one_are_hashed(spark):
+    schema = "file_id bigint, line_no int, line string"
+    files = spark.createDataFrame([(1,), (2,)], "file_id bigint")
+    waiting = spark.createDataFrame([(1, 1, "ab"), (1, 2, "é")], schema)  # five bytes; file 2 is empty
+    loaded = [(10, 1, "abcde"), (11, 1, "abcd"), (12, 1, ""), (13, 1, None), (13, 2, None), (14, 1, "a"), (14, 2, "b"), (14, 3, "c")]
+    kept = of_waiting_size(files, waiting, spark.createDataFrame(loaded, schema))
+    assert {r.file_id for r in kept.collect()} == {10, 12, 14}

@@ -47,13 +47,26 @@ def content_digests(lines: DataFrame) -> DataFrame:
     return ordered.select("file_id", "line").mapInArrow(_digest, "file_id bigint, md5 string, sha256 string")
 
 
+def content_sizes(lines: DataFrame) -> DataFrame:
+    """Bytes (``size``) of every file's text, line feeds between lines included."""
+    return lines.groupBy("file_id").agg((F.sum(F.coalesce(F.octet_length("line"), F.lit(0)) + 1) - 1).alias("size"))
+
+
+def of_waiting_size(files: DataFrame, lines: DataFrame, loaded_lines: DataFrame) -> DataFrame:
+    """Lines of the loaded files that are as long as some waiting file; no other can have its content."""
+    sizes = files.join(content_sizes(lines), "file_id", "left").select(F.coalesce("size", F.lit(0)).alias("size")).distinct()
+    candidates = content_sizes(loaded_lines).join(sizes, "size", "left_semi").select("file_id")
+    return lookup_join(loaded_lines, candidates, ["file_id"], "inner")
+
+
 def triage_files(files: DataFrame, lines: DataFrame, loaded_lines: DataFrame) -> DataFrame:
     """Give every waiting file its status and, for a re-delivery, the file that had the content first.
 
     ``damaged``: the content doesn't match the sender's MD5 checksum.
     ``redelivery``: the same content was loaded before (``loaded_lines``), or an
     undamaged waiting file that came earlier has it. ``revision``: a later
-    revision by its number. ``new``: all others. Contents are compared exactly.
+    revision by its number. ``new``: all others. Contents are compared exactly,
+    but only loaded files as long as a waiting one are read as a whole.
     """
     md5, sha = F.md5(F.lit("").cast("binary")), F.sha2(F.lit("").cast("binary"), 256)
     digested = files.join(content_digests(lines), "file_id", "left").select(
@@ -64,7 +77,7 @@ def triage_files(files: DataFrame, lines: DataFrame, loaded_lines: DataFrame) ->
         F.coalesce(F.lower("checksum") != F.coalesce("md5", md5), F.lit(False)).alias("damaged"),
     )
     waiting = stored(digested, "inbox-digests")
-    loaded = content_digests(loaded_lines).groupBy("sha256").agg(F.min("file_id").alias("loaded_id"))
+    loaded = content_digests(of_waiting_size(files, lines, loaded_lines)).groupBy("sha256").agg(F.min("file_id").alias("loaded_id"))
     earliest = waiting.where("NOT damaged").groupBy("sha256").agg(
         F.min(F.struct("received_at", "file_id"))["file_id"].alias("earliest_id")
     )
