@@ -8,8 +8,9 @@ import pytest
 
 from vitalis.llm.decontamination import contaminated
 from vitalis.llm.line_templates import drop_recurring_lines
-from vitalis.llm.passages import _packed, common_seeds, shared_passages
+from vitalis.llm.passages import SEED, _packed, common_seeds, may_have_passage, passages, shared_passages
 from vitalis.llm.sharding import shard_rows
+from vitalis.llm.words import runs
 
 
 def words(seed, n):
@@ -75,6 +76,33 @@ def test_what_is_sent_does_not_grow_with_the_number_of_buckets():
         assert sum(map(len, sent["ids"].to_pylist())) <= min(runs_sent, 50 * buckets)
 
 
+def test_overlapping_runs_mostly_share_a_bucket():
+    texts = pa.array([" ".join(words(i, 400)) for i in range(50)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50), pa.int64()), texts], names=["id", "text"])
+    for length, most in ((8, 0.5), (50, 0.1)):
+        sent = pa.Table.from_batches(list(_packed(length, 1_000_000)(iter([batch]))))
+        assert sum(map(len, sent["ids"].to_pylist())) < most * 50 * (400 - length + 1)
+
+
+def test_no_passage_is_ruled_out_by_its_word_pairs():
+    pick, found = random.Random(3), 0
+    for percent in (80, 90) * 200:
+        one = [pick.randrange(1 << 60) for _ in range(pick.randrange(50, 90))]
+        other, rate = [], pick.choice([0.05, 0.1, 0.2, 0.3])
+        for word in one:
+            change = pick.choice("-+=") if pick.random() < rate else ""  # dropped, added and changed words
+            other += {"-": [], "+": [pick.randrange(1 << 60), word], "=": [pick.randrange(1 << 60)], "": [word]}[change]
+        one, other = (np.array([*words, *range(n, n + 40)], dtype=np.uint64) for words, n in ((one, 0), (other, 100)))
+        seeds, ranked = runs(one, SEED), runs(other, SEED)
+        order = np.argsort(ranked, kind="stable")
+        if any(passages(*common_seeds(seeds, ranked[order], order), one, other, 50, percent)):
+            found += 1
+            assert may_have_passage(np.isin(runs(one, 2), runs(other, 2)), 50, percent)
+    assert found > 50
+    assert not may_have_passage(np.arange(200) % 40 < 12, 50, 80)  # a phrase here and there
+    assert not may_have_passage(np.ones(48, dtype=bool), 50, 80) and may_have_passage(np.ones(49, dtype=bool), 50, 80)
+
+
 def test_common_seeds_equal_a_plain_version():
     pick = random.Random(5)
     for _ in range(200):
