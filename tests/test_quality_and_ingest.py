@@ -69,6 +69,13 @@ def test_applying_corrections_again_changes_nothing(spark, scratch):
     assert_same_rows(cells.current_cells(cells.merge(fixed_first)).collect(), once, rel=0.0)
 
 
+def test_both_validation_tables_are_there_when_no_row_fails(spark, scratch):
+    checked = spark.createDataFrame([(1, [], True), (2, [], True)], "record_id long, reasons array<string>, valid boolean")
+    valid, quarantine = (spark.read.parquet(path) for path in I.write_validation(checked, f"{scratch}/out"))
+    assert (valid.count(), quarantine.count()) == (2, 0)
+    assert valid.columns == quarantine.columns == ["record_id", "reasons"]
+
+
 def test_validation_tables_split_valid_and_failing_rows(spark):
     base = data_dir("odd")
     verdicts = I.record_validation(spark, base)
