@@ -34,3 +34,18 @@ def test_each_file_is_reported_as_soon_as_its_fate_is_known(spark, scratch):
     assert step([(None, 366, None, None)], [(20, 2, 365), (21, 7, 366), (22, 1, 366), (None, None, 366)]) == {(2, "complete", _day(365), 0)}
     assert step([(None, 900, None, None)], [(None, None, 900)]) == {(7, "overdue", _day(368), 1)}
     assert step([(None, 2000, None, None)], [(23, 7, 901), (None, None, 2000)]) == set()
+
+
+def test_repeats_in_later_batches_count_once_without_a_state_row_per_record(spark, scratch):
+    """Files and records made up for the test."""
+    rows = [(1, "A", "f", "row_batch", 1, _day(0), 41, "h")]
+    spark.createDataFrame(rows, SUBMISSIONS_SCHEMA).write.parquet(f"{scratch}/files")
+    for last in (40, 40, 41):
+        rows = [(i, 1, "A", *[None] * 5, _day(0) + dt.timedelta(minutes=1)) for i in range(last)]
+        spark.createDataFrame(rows, VITAL_RECORDS_SCHEMA).write.mode("append").parquet(f"{scratch}/records")
+        streams = submission_stream(spark, f"{scratch}/files"), record_stream(spark, f"{scratch}/records")
+        query = start_file_completeness(*streams, f"{scratch}/reports", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        assert max(sum(o.numRowsTotal for o in p.stateOperators) for p in query.recentProgress) == 1
+        reports = [tuple(r) for r in spark.read.schema("file_id long, status string, missing_rows long").parquet(f"{scratch}/reports").collect()]
+        assert reports == ([(1, "complete", 0)] if last == 41 else [])

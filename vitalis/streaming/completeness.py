@@ -17,10 +17,13 @@ LATENESS = "1 hour"
 
 #: What is remembered of a file: whether it was settled (or declares nothing), its
 #: arrival and declared rows, the records counted so far, and, as long as the file
-#: itself hasn't arrived, the arrival times of its records.
-STATE = "settled boolean, arrived long, declared long, counted long, early array<long>"
-NOTHING = (False, None, None, 0, [])
-SETTLED = (True, None, None, 0, [])
+#: itself hasn't arrived, the arrival times of its records. Records that may still be
+#: repeated are known by id and time; older repeats are late rows, which Spark drops.
+STATE = "settled boolean, arrived long, declared long, counted long, early array<long>, known array<long>, known_at array<long>"
+NOTHING = (False, None, None, 0, [], [], [])
+SETTLED = (True, None, None, 0, [], [], [])
+#: Stands for a missing record id, so that ids stay whole numbers in pandas.
+NO_ID = -(2**63)
 REPORT = "file_id long, status string, settled_at long, missing_rows long"
 
 
@@ -35,7 +38,7 @@ def _wait_until(state: GroupState, micros: int) -> bool:
 
 def settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Count a file's new records; put out its report when it is complete or its time is up."""
-    settled, arrived, declared, counted, early = state.get if state.exists else NOTHING
+    settled, arrived, declared, counted, early, known, known_at = state.get if state.exists else NOTHING
 
     def report(status: str, at: int, missing: int) -> pd.DataFrame:
         state.update(SETTLED)
@@ -50,15 +53,20 @@ def settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
     rows = pd.concat(list(frames))
     if settled or key[0] is None or pd.isna(key[0]):
         return
-    files, times = rows[rows["is_file"]], sorted([*early, *rows.loc[~rows["is_file"], "at"].tolist()])
+    files, records = rows[rows["is_file"]], rows[~rows["is_file"]]
+    before = set(zip(known, known_at))
+    new = set(zip(records["record"].tolist(), records["at"].tolist())) - before
+    times = sorted([*early, *(at for _, at in new)])
+    repeatable = [x for x in before | new if x[1] > 1000 * state.getCurrentWatermarkMs()]
+    remembered = [x[0] for x in repeatable], [x[1] for x in repeatable]
     if len(files):
         if pd.isna(files["declared"].iloc[0]):
             state.update(SETTLED)
             return
         arrived, declared = int(files["at"].iloc[0]), int(files["declared"].iloc[0])
     if declared is None:
-        if _wait_until(state, times[0] + PATIENCE):
-            state.update((False, None, None, 0, times))
+        if times and _wait_until(state, times[0] + PATIENCE):
+            state.update((False, None, None, 0, times, *remembered))
         elif state.exists:
             state.remove()
         return
@@ -68,7 +76,7 @@ def settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
         last = times[declared - counted - 1] if declared > counted else arrived
         yield report("complete", max(arrived, last), 0)
     elif _wait_until(state, arrived + PATIENCE):
-        state.update((False, arrived, declared, counted + len(times), []))
+        state.update((False, arrived, declared, counted + len(times), [], *remembered))
     else:
         yield report("overdue", arrived + PATIENCE, missing)
 
@@ -85,13 +93,14 @@ def start_file_completeness(
     ``file_id`` in both of them moves it on.
 
     Kept per file are a few numbers, whatever its size. Only records that come
-    before their file are remembered one by one.
+    before their file, or that may still be repeated, are remembered one by one.
     """
     at = F.unix_micros("received_at").alias("at")
     declared = F.when(F.col("file_format") == "row_batch", F.col("declared_rows")).alias("declared")
-    arrivals = files.withWatermark("received_at", LATENESS).select("file_id", "received_at", at, declared, F.lit(True).alias("is_file"))
-    single = records.withWatermark("received_at", LATENESS).dropDuplicates(["file_id", "record_id", "received_at"])
-    counted = single.select("file_id", "received_at", at, F.lit(None).cast("long").alias("declared"), F.lit(False).alias("is_file"))
+    record, none = F.coalesce("record_id", F.lit(NO_ID)).alias("record"), F.lit(None).cast("long").alias("declared")
+    arrivals, counted = (stream.withWatermark("received_at", LATENESS) for stream in (files, records))
+    arrivals = arrivals.select("file_id", "received_at", at, F.lit(NO_ID).alias("record"), declared, F.lit(True).alias("is_file"))
+    counted = counted.select("file_id", "received_at", at, record, none, F.lit(False).alias("is_file"))
     reports = arrivals.union(counted).groupBy("file_id").applyInPandasWithState(
         settle, REPORT, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
