@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from vitalis.llm.line_templates import drop_recurring_lines
+from vitalis.operators import joins
 
 
 def plain_drop(texts, least=5, least_tokens=3):
@@ -85,3 +86,18 @@ def test_lines_that_share_only_their_beginning_stay(table):
     texts = ["\n".join(f"It was the {' '.join(''.join(draw.choices('abcdefghij', k=7)) for _ in range(2))}" for _ in range(4)) for _ in range(12)]
     rows = drop_recurring_lines(table(texts)).orderBy("doc_id").collect()
     assert [r.text for r in rows] == texts
+
+
+@pytest.mark.parametrize("limit, shuffled", [(joins.DEFAULT_BROADCAST_BYTES, False), (0, True)])
+def test_texts_are_shuffled_only_if_the_dropped_lines_are_too_many_to_send(spark, table, monkeypatch, capsys, limit, shuffled):
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_BYTES", limit)
+    texts = [f"{chr(97 + i) * 5} {chr(98 + i) * 6}\nall rights reserved by us\n{chr(99 + i) * 7} {chr(97 + i) * 8} end" for i in range(9)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = drop_recurring_lines(table(texts))
+        rows.explain()
+        assert ("Exchange hashpartitioning" in capsys.readouterr().out) == shuffled
+        assert [r.n_dropped_lines for r in rows.orderBy("doc_id").collect()] == [1] * 9
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

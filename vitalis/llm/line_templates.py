@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalis.operators.joins import broadcast_if_small
 from vitalis.session import intermediate_tables, stored
 
 #: Leading tokens on a line's path, and the number of templates that leave out some of the others.
@@ -115,7 +116,8 @@ def drop_recurring_lines(
 
         keyed = lines.withColumn("template", F.explode("templates")).drop("templates")
         texts = keyed.select("template", "digest").distinct().groupBy("template").agg(F.count("*").alias("n"))
-        shared = keyed.join(texts.where(F.col("n") >= least), "template", "left_semi")
+        common = stored(texts.where(F.col("n") >= least).select("template"), "common-templates")
+        shared = keyed.join(broadcast_if_small(common), "template", "left_semi")
         shared = shared.groupBy("id", "digest", "nth").agg(
             *(F.first(c).alias(c) for c in ("at", "size", "total", "before", "after")), F.collect_set("template").alias("templates")
         )
@@ -127,7 +129,7 @@ def drop_recurring_lines(
         dropped = keep(found.groupBy("id").agg(F.collect_set("at").alias("at")), "dropped-lines")
 
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = rows.join(dropped, "id", "left")
+    found = rows.join(broadcast_if_small(dropped), "id", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("at", i)), "\n")
     others = [c for c in docs.columns if c != "n_dropped_lines"]
     return found.select(
